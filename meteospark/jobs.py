@@ -9,10 +9,24 @@ folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from meteospark.operators import landing, observations, parsing, summary
+from pyspark.sql import functions as F
+
+from meteospark.operators import (
+    climate,
+    health,
+    history,
+    landing,
+    observations,
+    parsing,
+    report,
+    sketches,
+    summary,
+)
 from meteospark.sources.tables import read_table
 
+# Base address used when request URLs are built without a configured service.
+DEFAULT_BASE_URL = "https://weather.example"
+
 
 def raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_responses")
@@ -38,6 +52,16 @@ def _display(spark: SparkSession, tables_dir: str) -> DataFrame:
     return observations.display_table(_numeric(spark, tables_dir))
 
 
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.observation_history(raw_responses(spark, tables_dir))
+
+
+def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.city_daily_stats(_history(spark, tables_dir))
+
+
+# ---- the daily chain ------------------------------------------------------------------
+
 def latest_payload_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _kept(spark, tables_dir)
 
@@ -96,3 +120,163 @@ def three_hottest_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def winner_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.winner_day_counts(daily_summary(spark, tables_dir))
+
+
+# ---- report and filter ----------------------------------------------------------------
+
+def city_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.city_options(_display(spark, tables_dir))
+
+
+def distinct_cities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.distinct_cities_per_day(_display(spark, tables_dir))
+
+
+def filter_city_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.filter_city_views(read_table(spark, tables_dir, "view_choices"), _display(spark, tables_dir))
+
+
+def report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_html(_display(spark, tables_dir), summary_text(spark, tables_dir))
+
+
+# ---- history and archive --------------------------------------------------------------
+
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _history(spark, tables_dir)
+
+
+def union_with_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.union_with_archive(_flat(spark, tables_dir), read_table(spark, tables_dir, "flat_archive"))
+
+
+def archive_overlap_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.archive_overlap_differences(read_table(spark, tables_dir, "flat_archive"), _history(spark, tables_dir))
+
+
+# ---- data health ----------------------------------------------------------------------
+
+def run_completion_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.run_completion_status(read_table(spark, tables_dir, "fetch_runs"), raw_responses(spark, tables_dir))
+
+
+def status_breakdown_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.status_breakdown_per_day(raw_responses(spark, tables_dir))
+
+
+def error_rate_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.error_rate_per_source(raw_responses(spark, tables_dir))
+
+
+def unresolved_sources_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.unresolved_sources_per_day(raw_responses(spark, tables_dir), parse_payloads(spark, tables_dir))
+
+
+def stale_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged(spark, tables_dir)
+    return health.stale_observations(judged.where(F.col("reason").isNull()))
+
+
+def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.late_landings(raw_responses(spark, tables_dir))
+
+
+def exact_duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.exact_duplicate_landings(raw_responses(spark, tables_dir))
+
+
+def name_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged(spark, tables_dir)
+    valid = judged.where(F.col("reason").isNull()).select("requested_city", F.col("name").alias("city"))
+    return health.name_mismatch_report(valid)
+
+
+def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.schema_drift_fields(raw_responses(spark, tables_dir))
+
+
+def normalize_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.normalize_raw_payloads(_kept(spark, tables_dir))
+
+
+def daily_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    judged = _judged(spark, tables_dir)
+    return health.daily_quality_scorecard(
+        raw_responses(spark, tables_dir), _kept(spark, tables_dir), parsing.reject_bad_payloads(judged)
+    )
+
+
+def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.implausible_readings(_flat(spark, tables_dir))
+
+
+def watchlist_source_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.watchlist_source_collisions(read_table(spark, tables_dir, "watch_cities"))
+
+
+def watchlist_not_found_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.watchlist_not_found_entries(read_table(spark, tables_dir, "watch_cities"), raw_responses(spark, tables_dir))
+
+
+def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.request_urls(read_table(spark, tables_dir, "watch_cities"), DEFAULT_BASE_URL)
+
+
+def failed_scheduled_runs_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.failed_scheduled_runs_recovery(read_table(spark, tables_dir, "fetch_runs"))
+
+
+# ---- climate --------------------------------------------------------------------------
+
+def city_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _daily(spark, tables_dir)
+
+
+def monthly_city_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.monthly_city_climate(_history(spark, tables_dir))
+
+
+def rolling_7day_mean_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.rolling_7day_mean_temp(_daily(spark, tables_dir))
+
+
+def day_over_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.day_over_day_change(_daily(spark, tables_dir))
+
+
+def temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.temperature_anomalies(_daily(spark, tables_dir))
+
+
+def warm_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.warm_streaks(_daily(spark, tables_dir))
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.hourly_profile(_history(spark, tables_dir))
+
+
+def humidity_cloud_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.humidity_cloud_correlation(_history(spark, tables_dir))
+
+
+def fill_missing_city_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.fill_missing_city_days(_daily(spark, tables_dir))
+
+
+# ---- estimates and samples ------------------------------------------------------------
+
+def approx_distinct_cities_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_cities_per_day(raw_responses(spark, tables_dir))
+
+
+def approx_temp_quantiles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_temp_quantiles_per_day(_numeric(spark, tables_dir))
+
+
+def heavy_hitter_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_sources(raw_responses(spark, tables_dir))
+
+
+def sample_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.bernoulli_sample(_history(spark, tables_dir), 0.01, seed=42)

@@ -40,3 +40,45 @@ def latest_payload_per_source(raw: DataFrame) -> DataFrame:
             "w.http_status", "w.payload", "w.fetched_at",
         )
     )
+
+
+# Every landed column except the payload body, which is compared by fingerprint.
+NARROW_COLUMNS = [
+    "run_id", "run_date", "seq", "requested_city", "object_key", "http_status", "error",
+    "fetched_at", "landed_at",
+]
+
+
+def payload_fingerprint(payload: str = "payload"):
+    """Length and two independent 64-bit hashes of the payload (null for no payload).
+
+    Rows are repeats when every column is equal. Comparing bodies through this fingerprint
+    keeps multi-kilobyte payloads out of the shuffle; rows that agree on every other column
+    are landings of one request, so a mismatch would need two different bodies for the
+    same request at the same microsecond that also collide in 128 hash bits."""
+    p = F.col(payload)
+    return F.when(
+        p.isNotNull(),
+        F.struct(
+            F.length(p).alias("len"),
+            F.xxhash64(p).alias("h1"),
+            F.xxhash64(F.lit("meteospark"), p).alias("h2"),
+        ),
+    )
+
+
+def fingerprinted(raw: DataFrame, *extra) -> DataFrame:
+    """The narrow columns, the payload fingerprint and any ``extra`` columns of each row."""
+    return raw.select(*NARROW_COLUMNS, payload_fingerprint().alias("payload_fp"), *extra)
+
+
+def distinct_landings(raw: DataFrame, *extra) -> DataFrame:
+    """One row per distinct landed row, without the payload body. ``extra`` columns must
+    be functions of the row (they are part of the distinct key)."""
+    return fingerprinted(raw, *extra).distinct()
+
+
+def landing_multiplicity(raw: DataFrame) -> DataFrame:
+    """Distinct landed rows with how many times each was landed (``copies``)."""
+    keys = NARROW_COLUMNS + ["payload_fp"]
+    return fingerprinted(raw).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
