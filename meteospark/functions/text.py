@@ -37,7 +37,7 @@ def capitalize_first(text: Column | str) -> Column:
 def folder_date(object_key: Column | str) -> Column:
     """The second '/'-separated segment of a raw object key read as dd-MM-yyyy, or null."""
     segment = F.element_at(F.split(_col(object_key), "/"), 2)
-    return F.try_to_date(segment, F.lit("dd-MM-yyyy"))
+    return F.try_to_date(segment, "dd-MM-yyyy")
 
 
 def dated_folder(prefix: str, run_date: Column | str, name: Column | str) -> Column:

@@ -8,6 +8,8 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ from meteospark.operators import (
     sketches,
     summary,
 )
+from meteospark import session
+from meteospark.plans import daily_job, incremental, upsert
+from meteospark.sinks import partitioned
+from meteospark.sources import raw_zone
 from meteospark.sources.tables import read_table
 
 # Base address used when request URLs are built without a configured service.
@@ -280,3 +286,137 @@ def heavy_hitter_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.bernoulli_sample(_history(spark, tables_dir), 0.01, seed=42)
+
+
+# ---- published outputs ----------------------------------------------------------------
+# These jobs write to a fresh folder under the session's checkpoint folder and return the
+# rows read back from storage.
+
+def _out(spark: SparkSession, label: str) -> str:
+    return session.fresh_folder(spark, label)
+
+
+def sink_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zone = _out(spark, "raw-zone")
+    partitioned.write_raw_zone(_kept(spark, tables_dir), zone)
+    return partitioned.read_raw_zone(spark, zone)
+
+
+def scan_run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw_zone.scan_run_manifest(raw_responses(spark, tables_dir))
+
+
+def write_display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _out(spark, "display")
+    partitioned.write_parquet(_display(spark, tables_dir), path)
+    return partitioned.read_parquet(spark, path).select(*observations.DISPLAY_COLUMNS)
+
+
+def write_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _out(spark, "summary")
+    partitioned.write_parquet(daily_summary(spark, tables_dir), path)
+    return partitioned.read_parquet(spark, path, daily_job.SUMMARY_SCHEMA).select(*summary.SUMMARY_COLUMNS)
+
+
+def write_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _out(spark, "summary-text")
+    partitioned.write_texts(summary_text(spark, tables_dir), path, "text")
+    return partitioned.read_texts(spark, path)
+
+
+def write_report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = _out(spark, "report-html")
+    partitioned.write_texts(report_html(spark, tables_dir), path, "html", ["run_date", "page"])
+    return partitioned.read_texts(spark, path, ["run_date", "page"])
+
+
+def _published_summary(spark: SparkSession, root: str) -> DataFrame:
+    return daily_job.read_published(spark, root, daily_job.SUMMARY, daily_job.SUMMARY_SCHEMA).select(
+        *summary.SUMMARY_COLUMNS
+    )
+
+
+def daily_weather_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole daily job over every run date; returns the published summary."""
+    root = _out(spark, "daily-run")
+    daily_job.run_daily_job(raw_responses(spark, tables_dir), root)
+    return _published_summary(spark, root)
+
+
+# The backfill window rehearsed by ``process_run_date_range``.
+BACKFILL_FROM = dt.date(2025, 2, 1)
+BACKFILL_TO = dt.date(2025, 2, 28)
+
+
+def process_run_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A backfill of one window of run dates into outputs that already hold other dates:
+    only the window's dates are read and rewritten; the summary rows of the window are
+    returned."""
+    root = _out(spark, "backfill")
+    raw = raw_responses(spark, tables_dir)
+    daily_job.run_daily_job(raw.where(F.col("run_date") < F.lit(BACKFILL_FROM)), root)
+    daily_job.run_daily_job(raw, root, BACKFILL_FROM, BACKFILL_TO, resume=False)
+    return _published_summary(spark, root).where(F.col("run_date").between(BACKFILL_FROM, BACKFILL_TO))
+
+
+class _Interrupted(Exception):
+    pass
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A restart drill: the daily job is interrupted after its first batch of run dates and
+    started again on the same input; the restart skips the committed dates and finishes the
+    rest. Returns the published summary after the restart."""
+    root = _out(spark, "resume")
+    raw = raw_responses(spark, tables_dir)
+
+    def interrupt(_batch):
+        raise _Interrupted()
+
+    try:
+        daily_job.run_daily_job(raw, root, days_per_batch=20, after_batch=interrupt)
+    except _Interrupted:
+        pass
+    daily_job.run_daily_job(raw, root, days_per_batch=20)
+    return _published_summary(spark, root)
+
+
+def incremental_landing_refresh(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
+    """Outputs refreshed as rows land: the landing span is cut into ``batches`` batches by
+    landed_at and each refresh republishes only the run dates its batch touched."""
+    root = _out(spark, "incremental")
+    raw = raw_responses(spark, tables_dir)
+    span = raw.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if span.lo is not None:
+        step = (span.hi - span.lo) / batches
+        for i in range(1, batches + 1):
+            incremental.refresh_landed(raw, root, span.hi if i == batches else span.lo + step * i)
+    return _published_summary(spark, root)
+
+
+def merge_observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the archive, then the current observations, into a history table keyed by
+    (city, dt); the current observations are merged a second time to show that a repeated
+    merge leaves the table unchanged."""
+    table = _out(spark, "history")
+    rows = union_with_archive(spark, tables_dir)
+    archive_part = rows.where(F.col("origin") == history.ARCHIVE_ORIGIN)
+    raw_part = rows.where(F.col("origin") == history.RAW_ORIGIN)
+    upsert.merge_into(table, archive_part, history.merge_observation_history)
+    upsert.merge_into(table, raw_part, history.merge_observation_history)
+    return upsert.merge_into(table, raw_part, history.merge_observation_history).select(*history.UNION_COLUMNS)
+
+
+def current_conditions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain latest conditions per source key: merged month by month of run dates, then
+    the last month again to show that a repeated merge changes nothing."""
+    table = _out(spark, "current-conditions")
+    flat = _flat(spark, tables_dir).select(*history.CURRENT_COLUMNS)
+    month = F.trunc("run_date", "month")
+    months = sorted(r.m for r in flat.select(month.alias("m")).distinct().collect())
+    result = None
+    for m in months + months[-1:]:
+        result = upsert.merge_into(table, flat.where(month == F.lit(m)), history.current_conditions)
+    if result is None:
+        return spark.createDataFrame([], flat.schema)
+    return result.select(*history.CURRENT_COLUMNS)

@@ -14,6 +14,7 @@ from meteospark.functions.text import capitalize_first
 
 FLAT_MEASURES = ["temp", "feels_like", "temp_min", "temp_max", "humidity", "clouds"]
 KEYS = ["run_date", "source_key", "seq"]
+DISPLAY_COLUMNS = KEYS + ["city", "date", "temp", "feels_like", "temp_range", "humidity", "clouds"]
 _SECONDS_PER_DAY = 86400
 
 

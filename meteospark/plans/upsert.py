@@ -1,0 +1,56 @@
+"""Keyed merges into a Parquet table kept as numbered versions.
+
+A merge reads the newest complete version, combines it with the updates through an
+idempotent keyed reduction (see ``operators.history``), and writes the result as the next
+version. A version is complete once Spark's commit has written its success marker, so a
+merge stopped midway leaves the previous version current. Nothing is overwritten while it
+is being read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, table_root: str) -> list[int]:
+    """Numbers of the complete versions of a table, ascending."""
+    root, fs = _fs(spark, table_root)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_VERSION):
+            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(success):
+                found.append(int(name[len(_VERSION):]))
+    return sorted(found)
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The newest complete version, or None for a table not yet written."""
+    found = versions(spark, table_root)
+    if not found:
+        return None
+    return spark.read.parquet(f"{table_root.rstrip('/')}/{_VERSION}{found[-1]:08d}")
+
+
+def merge_into(table_root: str, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``updates`` into the table and return the new current version."""
+    spark = updates.sparkSession
+    found = versions(spark, table_root)
+    current = read_current(spark, table_root)
+    combined = updates if current is None else current.unionByName(updates.select(*current.columns))
+    target = f"{table_root.rstrip('/')}/{_VERSION}{(found[-1] + 1 if found else 1):08d}"
+    reduce(combined).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
