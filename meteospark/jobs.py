@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.operators import (
+    aliases,
     climate,
     health,
     history,
     landing,
+    learning,
     observations,
     parsing,
     report,
@@ -420,3 +422,17 @@ def current_conditions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     if result is None:
         return spark.createDataFrame([], flat.schema)
     return result.select(*history.CURRENT_COLUMNS)
+
+
+# ---- graphs and learning --------------------------------------------------------------
+
+def alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aliases.alias_components(_flat(spark, tables_dir))
+
+
+def climate_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.climate_clusters(climate.monthly_city_climate(_history(spark, tables_dir)))
+
+
+def condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.condition_classifier(raw_responses(spark, tables_dir))
