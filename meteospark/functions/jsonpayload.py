@@ -26,15 +26,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_single_value(payload: Column | str) -> Column:
-    """The payload as a variant when it is exactly one JSON value; otherwise null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit("," + _MARKER_JSON + "]")))
+def parse_wrapped(payload: Column | str) -> Column:
+    """The payload parsed inside ``[payload, marker]``; see ``unwrap_single_value``."""
+    return F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit("," + _MARKER_JSON + "]")))
+
+
+def unwrap_single_value(wrapped: Column) -> Column:
+    """The document of a wrapped parse when the payload was exactly one JSON value."""
     whole = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER_VALUE)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_single_value(payload: Column | str) -> Column:
+    """The payload as a variant when it is exactly one JSON value; otherwise null.
+
+    For use in a single expression; pipelines that reuse the document should project
+    ``parse_wrapped`` once and unwrap it in a later projection, so the text is parsed once.
+    """
+    return unwrap_single_value(parse_wrapped(payload))
+
+
 def starts_as_object(payload: Column | str) -> Column:
     """Whether the text begins, after JSON white space, with '{'. For a text that is one
     valid JSON value this is the same as being an object, without walking the document."""

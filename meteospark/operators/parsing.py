@@ -17,7 +17,8 @@ from meteospark.functions.jsonpayload import (
     is_number_type,
     is_object_type,
     is_string_type,
-    parse_single_value,
+    parse_wrapped,
+    unwrap_single_value,
     starts_as_object,
     type_name,
 )
@@ -47,15 +48,18 @@ def judge_payloads(kept: DataFrame) -> DataFrame:
     so a job that needs both can persist this once.
 
     The work is staged so that each payload is parsed once and each member's JSON type is
-    computed once: parse, pick members, type them, then decide and cast.
+    computed once: parse, unwrap, pick members, type them, then decide and cast. The result
+    leaves through a one-row generator: Catalyst does not push filters on generator output
+    below it, so a later filter on ``reason`` or a measure never re-inlines the parse.
     """
     keep = [c for c in kept.columns if c != "payload"]
     doc = F.col("_doc")
-    parsed = kept.select(
+    wrapped = kept.select(
         *keep, "payload",
-        parse_single_value("payload").alias("_doc"),
+        parse_wrapped("payload").alias("_wrapped"),
         starts_as_object("payload").alias("_is_object"),
     )
+    parsed = wrapped.select(*keep, "payload", "_is_object", unwrap_single_value(F.col("_wrapped")).alias("_doc"))
     members = parsed.select(
         *keep, "payload", "_is_object",
         doc.isNotNull().alias("_is_json"),
@@ -93,14 +97,15 @@ def judge_payloads(kept: DataFrame) -> DataFrame:
     )
     main_struct = F.struct(*[number(m, t).alias(m) for m, t in _MAIN_NUMBERS])
     clouds_struct = F.when(is_object_type(F.col("_clouds_t")), F.struct(number("all", "bigint").alias("all")))
-    return typed.select(
-        *keep, "payload",
+    judged = F.struct(
+        *[F.col(c) for c in keep], F.col("payload"),
         reason.alias("reason"),
         F.try_variant_get(F.col("_name"), "$", "string").alias("name"),
         F.try_variant_get(F.col("_dt"), "$", "bigint").alias("dt"),
         main_struct.cast(MAIN_SCHEMA).alias("main"),
         clouds_struct.cast(CLOUDS_SCHEMA).alias("clouds"),
     )
+    return typed.select(F.inline(F.array(judged)))
 
 
 def parse_payloads(judged: DataFrame) -> DataFrame:
