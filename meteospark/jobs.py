@@ -45,7 +45,7 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.judge_payloads(_kept(spark, tables_dir))
+    return parsing.judge_latest(raw_responses(spark, tables_dir))
 
 
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:

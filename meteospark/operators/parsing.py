@@ -116,3 +116,66 @@ def parse_payloads(judged: DataFrame) -> DataFrame:
 def reject_bad_payloads(judged: DataFrame) -> DataFrame:
     """The quarantine: judged rows that are not observations, with the failing check."""
     return judged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+# Tie groups up to this many rows are resolved with a broadcast join; more use a shuffle.
+TIE_BROADCAST_ROWS = 1_000_000
+_ORDER = ["fetched_at", "seq", "run_id"]
+
+
+def judge_latest(raw: DataFrame) -> DataFrame:
+    """The judged row of each run date's latest payload per source key, computed without
+    shuffling payload bodies.
+
+    Every landed payload is judged where it is scanned; the latest row per key is then
+    chosen among narrow judged rows (the order fields, a payload fingerprint and the parsed
+    fields), and the payload text travels only for rejected rows, which keep it for the
+    quarantine. The rule "then greatest payload in binary order" needs the text only when
+    two different bodies tie on (fetched_at, seq, run_id): a second maximum, over the
+    negated fingerprint, detects exactly those keys, and only their rows are re-read and
+    compared in full. The narrow result is checkpointed to the shared checkpoint folder
+    before the tie check, so nothing is judged twice.
+
+    Same columns and values as ``judge_payloads(latest_payload_per_source(raw))``, with
+    ``payload`` kept for rejected rows only.
+    """
+    from meteospark.operators.landing import payload_fingerprint, with_source_key
+    from meteospark.session import cut_lineage
+
+    landed = with_source_key(raw.where(F.col("payload").isNotNull())).select(
+        "run_date", "source_key", "requested_city", "object_key", "run_id", "seq", "http_status",
+        "fetched_at", "payload", payload_fingerprint().alias("fp"),
+    )
+    judged = judge_payloads(landed)
+    fp = F.col("fp")
+    highest = F.max(F.struct(
+        *_ORDER, "fp", "requested_city", "object_key", "http_status", "reason", "name", "dt", "main", "clouds",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+    )).alias("hi")
+    lowest = F.max(F.struct(*_ORDER, (-fp["len"]).alias("len"), (-fp["h1"]).alias("h1"), (-fp["h2"]).alias("h2"))).alias("lo")
+    chosen = cut_lineage(judged.groupBy("run_date", "source_key").agg(highest, lowest))
+    hi, lo = F.col("hi"), F.col("lo")
+    tied = (hi["fp"]["len"] != -lo["len"]) | (hi["fp"]["h1"] != -lo["h1"]) | (hi["fp"]["h2"] != -lo["h2"])
+    columns = [
+        "run_date", "source_key", hi["requested_city"].alias("requested_city"), hi["object_key"].alias("object_key"),
+        hi["run_id"].alias("run_id"), hi["seq"].alias("seq"), hi["http_status"].alias("http_status"),
+        hi["fetched_at"].alias("fetched_at"), hi["payload"].alias("payload"), hi["reason"].alias("reason"),
+        hi["name"].alias("name"), hi["dt"].alias("dt"), hi["main"].alias("main"), hi["clouds"].alias("clouds"),
+    ]
+    settled = chosen.where(~tied).select(*columns)
+    ties = chosen.where(tied).select("run_date", "source_key", *[hi[c].alias(c) for c in _ORDER])
+    n_ties = ties.count()
+    if n_ties == 0:
+        return settled
+    if n_ties <= TIE_BROADCAST_ROWS:
+        ties = F.broadcast(ties)
+    candidates = with_source_key(raw.where(F.col("payload").isNotNull())).join(
+        ties, ["run_date", "source_key", *_ORDER], "left_semi")
+    resolved = judge_payloads(candidates.groupBy("run_date", "source_key").agg(
+        F.max(F.struct(*_ORDER, "payload", "http_status", "object_key", "requested_city")).alias("w")
+    ).select(
+        "run_date", "source_key", "w.requested_city", "w.object_key", "w.run_id", "w.seq", "w.http_status",
+        "w.fetched_at", "w.payload",
+    ))
+    resolved = resolved.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    return settled.unionByName(resolved.select(*settled.columns))

@@ -130,3 +130,19 @@ def test_observation_date_is_separate_from_run_date(spark):
     docs = [payload(name="A", dt_=1704067199)]
     row = _numeric(spark, docs).first()
     assert str(row.date) == "2023-12-31" and row.run_date == dt.date(2024, 6, 16)
+
+
+def test_narrow_latest_judging_equals_payload_path(spark, odd):
+    from pyspark.sql import functions as F
+
+    from meteospark.sources.tables import read_table
+
+    raw = read_table(spark, odd, "raw_responses")
+    # Same request, same instant, different bodies: the binary-greatest body must win.
+    twins = raw.where(F.col("payload").isNotNull()).limit(5).withColumn("payload", F.concat("payload", F.lit(" ")))
+    raw = raw.unionByName(twins)
+    narrow = parsing.judge_latest(raw)
+    exact = parsing.judge_payloads(landing.latest_payload_per_source(raw)).withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).select(*narrow.columns)
+    assert narrow.exceptAll(exact).count() == 0 and exact.exceptAll(narrow).count() == 0
+    assert narrow.count() == exact.count()
