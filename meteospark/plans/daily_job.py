@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.operators import landing, observations, parsing, report, summary
+from meteospark.operators import observations, parsing, report, summary
 from meteospark.sinks import partitioned
 
 REJECTS = "rejects"
@@ -81,10 +81,9 @@ def read_published(spark: SparkSession, root: str, name: str, schema: str | None
 
 
 def build_outputs(raw: DataFrame, judged_path: str) -> dict[str, DataFrame]:
-    """Judge the kept payloads once, store the judged rows as a lineage cut, and derive
-    every output from that stored copy."""
-    kept = landing.latest_payload_per_source(raw)
-    judged = parsing.judge_payloads(kept)
+    """Judge the latest payload per key once, store the judged rows (payload text only for
+    rejects) as a lineage cut, and derive every output from that stored copy."""
+    judged = parsing.judge_latest(raw)
     judged.write.mode("overwrite").partitionBy("run_date").parquet(judged_path)
     stored = judged.sparkSession.read.parquet(judged_path)
     numeric = observations.numeric_observations(observations.flatten_observations(parsing.parse_payloads(stored)))
@@ -126,12 +125,14 @@ def run_daily_job(
     root: str,
     from_date: dt.date | None = None,
     to_date: dt.date | None = None,
-    days_per_batch: int = 31,
+    days_per_batch: int | None = None,
     resume: bool = True,
     after_batch: Callable[[list[dt.date]], None] | None = None,
 ) -> list[dt.date]:
     """Run the daily job for the run dates of ``raw`` (optionally limited to
-    [from_date, to_date]) in batches of ``days_per_batch`` dates; returns the dates written.
+    [from_date, to_date]) in batches of ``days_per_batch`` dates (all pending dates in one
+    batch by default); returns the dates written. Smaller batches commit more often; on a
+    raw zone partitioned by run date each batch reads only its own dates.
 
     With ``resume`` the dates already committed under ``root`` are skipped, so a job
     stopped part-way finishes the rest without redoing finished dates. Each batch is
@@ -149,8 +150,9 @@ def run_daily_job(
         pending = [d for d in pending if d not in done]
     attempt = uuid.uuid4().hex
     written: list[dt.date] = []
-    for start in range(0, len(pending), days_per_batch):
-        batch = pending[start:start + days_per_batch]
+    step = days_per_batch or max(len(pending), 1)
+    for start in range(0, len(pending), step):
+        batch = pending[start:start + step]
         batch_raw = raw.where(F.col("run_date").isin(batch))
         judged_path = Outputs(root).path(f"{WORK}/{attempt}/judged-{start}")
         publish(build_outputs(batch_raw, judged_path), root)
