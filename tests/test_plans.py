@@ -33,7 +33,7 @@ def test_judging_parses_each_payload_once(spark, sf001):
 def _read_schemas(df) -> list[str]:
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
-    return [line.split("ReadSchema:")[1] for line in plan.splitlines() if "ReadSchema:" in line]
+    return [line.split("FileScan parquet [")[1].split("]")[0] for line in plan.splitlines() if "FileScan parquet [" in line]
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
