@@ -310,7 +310,7 @@ def scan_run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_display_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _out(spark, "display")
-    partitioned.write_parquet(_display(spark, tables_dir), path)
+    partitioned.write_parquet(_display(spark, tables_dir), path, spread_by="source_key")
     return partitioned.read_parquet(spark, path).select(*observations.DISPLAY_COLUMNS)
 
 

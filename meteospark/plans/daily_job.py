@@ -84,7 +84,7 @@ def build_outputs(raw: DataFrame, judged_path: str) -> dict[str, DataFrame]:
     """Judge the latest payload per key once, store the judged rows (payload text only for
     rejects) as a lineage cut, and derive every output from that stored copy."""
     judged = parsing.judge_latest(raw)
-    judged.write.mode("overwrite").partitionBy("run_date").parquet(judged_path)
+    judged.repartition("run_date", "source_key").write.mode("overwrite").partitionBy("run_date").parquet(judged_path)
     stored = judged.sparkSession.read.parquet(judged_path)
     numeric = observations.numeric_observations(observations.flatten_observations(parsing.parse_payloads(stored)))
     display = observations.display_table(numeric)
@@ -103,8 +103,8 @@ def publish(outputs: dict[str, DataFrame], root: str) -> None:
     """Write every output (replacing only the run dates present), then the commit markers
     of the run dates written."""
     out = Outputs(root)
-    partitioned.write_parquet(outputs[REJECTS], out.path(REJECTS))
-    partitioned.write_parquet(outputs[DISPLAY], out.path(DISPLAY))
+    partitioned.write_parquet(outputs[REJECTS], out.path(REJECTS), spread_by="source_key")
+    partitioned.write_parquet(outputs[DISPLAY], out.path(DISPLAY), spread_by="source_key")
     partitioned.write_parquet(outputs[SUMMARY], out.path(SUMMARY))
     partitioned.write_texts(outputs[TEXT], out.path(TEXT), "text")
     partitioned.write_texts(outputs[HTML], out.path(HTML), "html", ["run_date", "page"])

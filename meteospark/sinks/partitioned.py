@@ -2,8 +2,10 @@
 
 All writers use dynamic partition overwrite: a write touches exactly the ``run_date``
 partitions present in its input and leaves every other partition byte-for-byte as it was.
-Rows are clustered by run date before writing, so each date's partition is written by one
-task per output and holds a bounded number of files.
+Rows are clustered by run date before writing. Row-level outputs (the raw zone, the
+display table) are also spread by a hash of their key over ``files_per_date`` tasks, so
+a large day is written in parallel as a bounded number of files; one-row-per-day outputs
+(summaries, texts) are written by a single task per date, as one file.
 """
 
 from __future__ import annotations
@@ -14,15 +16,23 @@ from pyspark.sql import functions as F
 PARTITION = "run_date"
 
 
-def _by_date(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    return df.repartition(*[F.col(c) for c in partition_cols])
+FILES_PER_DATE = 16
 
 
-def write_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
+def _by_date(df: DataFrame, partition_cols: list[str], spread_by: str | None = None,
+             files_per_date: int = FILES_PER_DATE) -> DataFrame:
+    keys = [F.col(c) for c in partition_cols]
+    if spread_by is not None:
+        keys.append(F.pmod(F.xxhash64(F.col(spread_by)), F.lit(files_per_date)))
+    return df.repartition(*keys)
+
+
+def write_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None,
+                  spread_by: str | None = None, files_per_date: int = FILES_PER_DATE) -> None:
     """Write Snappy Parquet partitioned by run date, replacing only the dates written."""
     cols = partition_cols or [PARTITION]
     (
-        _by_date(df, cols).write.mode("overwrite")
+        _by_date(df, cols, spread_by, files_per_date).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*cols)
@@ -59,12 +69,14 @@ def read_texts(spark: SparkSession, path: str, partition_cols: list[str] | None
     return df.select(*[F.col(c) for c in cols], F.col("value").alias("content"))
 
 
-def write_raw_zone(kept: DataFrame, path: str) -> None:
+def write_raw_zone(kept: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
     """Store each kept payload verbatim as a JSON record (object_key, payload), partitioned
-    by run date. A run date's partition is replaced whole, so keys absent from a new write
-    disappear from it; other dates are untouched."""
+    by run date and spread over ``files_per_date`` files per date. A run date's partition
+    is replaced whole, so keys absent from a new write disappear from it; other dates are
+    untouched."""
+    rows = kept.select(PARTITION, "object_key", "payload")
     (
-        _by_date(kept.select(PARTITION, "object_key", "payload"), [PARTITION]).write.mode("overwrite")
+        _by_date(rows, [PARTITION], "object_key", files_per_date).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy(PARTITION)
