@@ -436,3 +436,13 @@ def climate_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.condition_classifier(raw_responses(spark, tables_dir))
+
+
+# ---- storage and latency profiles -----------------------------------------------------
+
+def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.payload_size_profile(raw_responses(spark, tables_dir))
+
+
+def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.landing_delay_profile(raw_responses(spark, tables_dir))

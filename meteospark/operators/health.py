@@ -97,11 +97,15 @@ def unresolved_sources_per_day(raw: DataFrame, parsed: DataFrame) -> DataFrame:
 def stale_observations(parsed_with_fetch: DataFrame) -> DataFrame:
     """Kept observations more than six hours older than their fetch, or dated before
     their run date."""
-    age = F.unix_seconds("fetched_at") - F.col("dt")
+    age_micros = F.unix_micros("fetched_at") - F.col("dt") * F.lit(_MICROS)
     before = utc_date("dt") < F.col("run_date")
-    return parsed_with_fetch.select(
-        "run_date", "source_key", "dt", "fetched_at", age.alias("age_seconds"), before.alias("dated_before_run")
-    ).where((F.col("age_seconds") > STALE_AFTER_SECONDS) | F.col("dated_before_run"))
+    rows = parsed_with_fetch.select(
+        "run_date", "source_key", "dt", "fetched_at",
+        (F.unix_seconds("fetched_at") - F.col("dt")).alias("age_seconds"),
+        before.alias("dated_before_run"),
+        (age_micros > F.lit(STALE_AFTER_SECONDS * _MICROS)).alias("_old"),
+    )
+    return rows.where(F.col("_old") | F.col("dated_before_run")).drop("_old")
 
 
 def _late(landed: Column, fetched: Column) -> Column:
@@ -128,8 +132,13 @@ def exact_duplicate_landings(raw: DataFrame) -> DataFrame:
     ).where(F.col("repeated_rows") > 0)
 
 
+# White space as Unicode defines it, plus the ASCII separators 0x1C-0x1F.
+_SPACE = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
 def _collapse_spaces(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+$", ""), r"\s+", " ")
+    trimmed = F.regexp_replace(text, f"^{_SPACE}+|{_SPACE}+$", "")
+    return F.regexp_replace(trimmed, f"{_SPACE}+", " ")
 
 
 def name_mismatch_report(kept_valid: DataFrame) -> DataFrame:
@@ -266,3 +275,33 @@ def failed_scheduled_runs_recovery(runs: DataFrame) -> DataFrame:
     )
 
 
+
+
+def payload_size_profile(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per run date: how many payloads landed and their UTF-8 sizes in bytes (smallest,
+    median, 99th percentile, largest, total), to plan storage and spot oversized bodies.
+    Percentiles come from a mergeable quantile summary with rank error 1 / ``accuracy``."""
+    sizes = raw.where(F.col("payload").isNotNull()).select("run_date", F.octet_length("payload").alias("bytes"))
+    q = F.percentile_approx("bytes", [0.5, 0.99], accuracy)
+    return sizes.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.min("bytes").cast("bigint").alias("min_bytes"),
+        q.alias("q"),
+        F.max("bytes").cast("bigint").alias("max_bytes"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+    ).select(
+        "run_date", "payloads", "min_bytes", F.col("q")[0].cast("bigint").alias("p50_bytes"),
+        F.col("q")[1].cast("bigint").alias("p99_bytes"), "max_bytes", "total_bytes",
+    )
+
+
+def landing_delay_profile(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per run date over distinct landed rows: seconds from fetch to landing at the median,
+    90th and 99th percentile and at most, to watch the uploader's latency."""
+    rows = distinct_landings(raw).select(
+        "run_date", (_micros_between("landed_at", "fetched_at") / F.lit(float(_MICROS))).alias("delay"))
+    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("landings"), q.alias("q"), F.max("delay").alias("max_delay")).select(
+        "run_date", "landings", F.col("q")[0].alias("p50_delay_seconds"), F.col("q")[1].alias("p90_delay_seconds"),
+        F.col("q")[2].alias("p99_delay_seconds"), F.col("max_delay").alias("max_delay_seconds"),
+    )

@@ -147,3 +147,63 @@ def test_schema_drift_fields(spark, folder, raw_pd):
             want[(day, k, kind)] = want.get((day, k, kind), 0) + 1
     got = {(r.run_date, r.field, r.json_type): r.documents for r in jobs.schema_drift_fields(spark, folder).collect()}
     assert got == want
+
+
+def _rank_ok(values, v, q, slack=0.01):
+    n = len(values)
+    below = sum(1 for x in values if x < v)
+    at_most = sum(1 for x in values if x <= v)
+    return below <= (q + slack) * n and at_most >= (q - slack) * n
+
+
+def test_payload_size_profile(spark, folder, raw_pd):
+    got = {r.run_date: r for r in jobs.payload_size_profile(spark, folder).collect()}
+    with_payload = raw_pd[raw_pd["payload"].notna()]
+    assert len(got) == with_payload["run_date"].nunique()
+    for day, g in with_payload.groupby("run_date"):
+        sizes = [len(p.encode("utf-8")) for p in g["payload"]]
+        r = got[pd.Timestamp(day).date()]
+        assert (r.payloads, r.min_bytes, r.max_bytes, r.total_bytes) == (len(sizes), min(sizes), max(sizes), sum(sizes))
+        assert _rank_ok(sizes, r.p50_bytes, 0.5) and _rank_ok(sizes, r.p99_bytes, 0.99)
+
+
+def test_landing_delay_profile(spark, folder, raw_pd):
+    d = _distinct(raw_pd)
+    got = {r.run_date: r for r in jobs.landing_delay_profile(spark, folder).collect()}
+    for day, g in d.groupby("run_date"):
+        delays = list((g["landed_at"] - g["fetched_at"]).dt.total_seconds())
+        r = got[pd.Timestamp(day).date()]
+        assert r.landings == len(delays) and math.isclose(r.max_delay_seconds, max(delays), abs_tol=1e-6)
+        assert _rank_ok(delays, r.p50_delay_seconds, 0.5) and _rank_ok(delays, r.p99_delay_seconds, 0.99)
+
+
+def test_stale_observations(spark, folder, raw_pd):
+    import datetime as dt
+
+    want = set()
+    for (run_date, key), r in bf.latest(raw_pd).items():
+        reason, obs = bf.judge(r["payload"])
+        if reason is not None:
+            continue
+        fetched = r["fetched_at"]
+        age = fetched.timestamp() - obs["dt"]
+        day = pd.Timestamp(run_date).date()
+        before = dt.datetime.fromtimestamp(obs["dt"], dt.timezone.utc).date() < day
+        if age > 21600 or before:
+            want.add((day, key, obs["dt"], int(fetched.timestamp() // 1) - obs["dt"], before))
+    got = {(r.run_date, r.source_key, r.dt, r.age_seconds, r.dated_before_run) for r in jobs.stale_observations(spark, folder).collect()}
+    assert got == want
+
+
+def test_name_mismatch_report(spark, folder, raw_pd):
+    want = {}
+    for _, r in bf.latest(raw_pd).items():
+        reason, obs = bf.judge(r["payload"])
+        if reason is None and r["requested_city"] != obs["city"]:
+            k = (r["requested_city"], obs["city"])
+            want[k] = want.get(k, 0) + 1
+    got = {(r.requested_city, r.city): r for r in jobs.name_mismatch_report(spark, folder).collect()}
+    assert {k: v.observations for k, v in got.items()} == want
+    for (req, city), r in got.items():
+        assert r.case_only == (req.lower() == city.lower())
+        assert r.space_only == (" ".join(req.split()) == " ".join(city.split()))
