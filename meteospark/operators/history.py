@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.operators.parsing import judge_payloads
+from meteospark.operators.parsing import judge_payloads, spread_for_parsing
 
 MEASURES = ["temp", "feels_like", "temp_min", "temp_max", "humidity", "clouds"]
 HISTORY_COLUMNS = ["city", "dt"] + MEASURES
@@ -25,7 +25,7 @@ def observation_history(raw: DataFrame) -> DataFrame:
 
     Payloads are judged where they land, so only the eight narrow columns are shuffled to
     collapse repeated requests, reruns and repeated landings."""
-    judged = judge_payloads(raw.where(F.col("payload").isNotNull()).select("payload"))
+    judged = judge_payloads(spread_for_parsing(raw.where(F.col("payload").isNotNull()).select("payload")))
     flat = judged.where(F.col("reason").isNull()).select(
         F.col("name").alias("city"), "dt",
         *[F.col(f"main.{m}").alias(m) for m in MEASURES[:5]],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.jsonpayload import field, is_string_type, parse_single_value, type_name
 from meteospark.operators.landing import payload_fingerprint
-from meteospark.operators.parsing import judge_payloads
+from meteospark.operators.parsing import judge_payloads, spread_for_parsing
 
 PROFILE_MEASURES = ["mean_temp", "mean_humidity", "mean_clouds"]
 
@@ -62,7 +62,7 @@ CONDITION_FEATURES = ["temp", "humidity", "clouds"]
 def labelled_observations(raw: DataFrame) -> DataFrame:
     """Valid observations with complete features and the reported condition (the first
     'weather' entry's 'main'), each distinct payload once."""
-    rows = raw.where(F.col("payload").isNotNull()).select("payload", payload_fingerprint().alias("fp"))
+    rows = spread_for_parsing(raw.where(F.col("payload").isNotNull())).select("payload", payload_fingerprint().alias("fp"))
     judged = judge_payloads(rows).where(F.col("reason").isNull())
     label = field(parse_single_value("payload"), "$.weather[0].main")
     labelled = judged.select(

@@ -42,6 +42,17 @@ _MAIN_NUMBERS = [
 ]
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Make sure CPU-heavy JSON judging runs on every core: when the input has fewer
+    partitions than the cluster's default parallelism (a small table, or a file stored as
+    one large row group), its rows are spread round-robin first. Large inputs, which scan
+    as many splits, pass through untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def judge_payloads(kept: DataFrame) -> DataFrame:
     """Every kept row with its parsed observation fields and a ``reason`` that is null for
     valid documents. Both ``parse_payloads`` and ``reject_bad_payloads`` are views of it,
@@ -142,7 +153,7 @@ def judge_latest(raw: DataFrame) -> DataFrame:
     from meteospark.operators.landing import payload_fingerprint, with_source_key
     from meteospark.session import cut_lineage
 
-    landed = with_source_key(raw.where(F.col("payload").isNotNull())).select(
+    landed = with_source_key(spread_for_parsing(raw.where(F.col("payload").isNotNull()))).select(
         "run_date", "source_key", "requested_city", "object_key", "run_id", "seq", "http_status",
         "fetched_at", "payload", payload_fingerprint().alias("fp"),
     )

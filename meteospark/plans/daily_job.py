@@ -7,7 +7,6 @@ Layout under an output root::
     summaries/table/run_date=.../        daily summary (Parquet)
     summaries/text/run_date=.../         summary text (UTF-8 text)
     summaries/html/run_date=.../page=.../  HTML report pages
-    _work/<attempt>/judged/              judged kept payloads of one attempt (lineage cut)
     _commits/                            one marker row per fully published run date
 
 Publishing a set of run dates replaces exactly those partitions of every output (dynamic
@@ -35,7 +34,6 @@ SUMMARY = "summaries/table"
 TEXT = "summaries/text"
 HTML = "summaries/html"
 COMMITS = "_commits"
-WORK = "_work"
 
 SUMMARY_SCHEMA = (
     "run_date date, hottest_city string, coldest_city string, most_humid_city string, "
@@ -80,12 +78,11 @@ def read_published(spark: SparkSession, root: str, name: str, schema: str | None
     return data.join(committed_dates(spark, root), "run_date", "left_semi")
 
 
-def build_outputs(raw: DataFrame, judged_path: str) -> dict[str, DataFrame]:
-    """Judge the latest payload per key once, store the judged rows (payload text only for
-    rejects) as a lineage cut, and derive every output from that stored copy."""
-    judged = parsing.judge_latest(raw)
-    judged.repartition("run_date", "source_key").write.mode("overwrite").partitionBy("run_date").parquet(judged_path)
-    stored = judged.sparkSession.read.parquet(judged_path)
+def build_outputs(raw: DataFrame) -> dict[str, DataFrame]:
+    """Judge the latest payload per key once and derive every output from the judged rows.
+    ``judge_latest`` stores its narrow result as a reliable checkpoint, so each output
+    reads that copy instead of re-reading and re-parsing the raw payloads."""
+    stored = parsing.judge_latest(raw)
     numeric = observations.numeric_observations(observations.flatten_observations(parsing.parse_payloads(stored)))
     display = observations.display_table(numeric)
     figures = summary.daily_figures(numeric)
@@ -145,7 +142,7 @@ def run_daily_job(
     if to_date is not None:
         raw = raw.where(F.col("run_date") <= F.lit(to_date))
     pending = run_dates_of(raw)
-    if resume:
+    if resume and _exists(spark, Outputs(root).path(COMMITS)):
         done = {r.run_date for r in committed_dates(spark, root).collect()}
         pending = [d for d in pending if d not in done]
     attempt = uuid.uuid4().hex
@@ -154,8 +151,7 @@ def run_daily_job(
     for start in range(0, len(pending), step):
         batch = pending[start:start + step]
         batch_raw = raw.where(F.col("run_date").isin(batch))
-        judged_path = Outputs(root).path(f"{WORK}/{attempt}/judged-{start}")
-        publish(build_outputs(batch_raw, judged_path), root)
+        publish(build_outputs(batch_raw), root)
         _commit(spark, root, batch, attempt)
         written.extend(batch)
         if after_batch is not None:

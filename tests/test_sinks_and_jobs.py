@@ -127,7 +127,7 @@ def test_resume_after_stop_equals_one_run(spark, raw001, reference_summary, scra
 
 def test_uncommitted_dates_stay_invisible(spark, raw001, scratch):
     root = f"{scratch}/uncommitted"
-    outputs = daily_job.build_outputs(raw001.where(F.col("run_date") == dt.date(2025, 1, 5)), f"{root}/_work/x")
+    outputs = daily_job.build_outputs(raw001.where(F.col("run_date") == dt.date(2025, 1, 5)))
     daily_job.publish(outputs, root)
     assert _published(spark, root).count() == 0
 
