@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what some queries return.
+"""SQL for DuckDB that states what some queries return.
 
 Each statement lives in a ``<query>.sql`` file beside the code of its query and reads the
 collector's tables as views named after them. The statements are test oracles: they are
@@ -13,7 +13,7 @@ _PACKAGES = ["meteospark.operators", "meteospark.sources"]
 
 
 def available() -> dict[str, str]:
-    """Query name -> SQL text for every reference statement in the library."""
+    """Query name -> SQL text for every statement in the library."""
     found = {}
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same tables."""
+"""Queries compared with the SQL that states their results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from meteospark import jobs, reference_sql
+from meteospark import jobs, expected_sql
 
 TABLES = ["watch_cities", "fetch_runs", "raw_responses", "flat_archive", "view_choices"]
 
@@ -55,10 +55,10 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.available()))
-def test_query_matches_reference_sql(spark, folder, duck, name):
+@pytest.mark.parametrize("name", sorted(expected_sql.available()))
+def test_query_matches_its_sql(spark, folder, duck, name):
     got = getattr(jobs, name)(spark, folder)
-    want = duck.execute(reference_sql.load(name)).fetchdf()
+    want = duck.execute(expected_sql.load(name)).fetchdf()
     columns = got.columns
     assert sorted(want.columns) == sorted(columns)
     left = _rows([r.asDict() for r in got.collect()], columns)

@@ -83,7 +83,7 @@ def raw001(spark, sf001):
 
 
 @pytest.fixture(scope="module")
-def reference_summary(spark, raw001):
+def expected_summary(spark, raw001):
     from meteospark import jobs
     from tests.conftest import tables_root
 
@@ -94,14 +94,14 @@ def _published(spark, root):
     return daily_job.read_published(spark, root, daily_job.SUMMARY, daily_job.SUMMARY_SCHEMA)
 
 
-def test_daily_job_publishes_every_output(spark, raw001, reference_summary, scratch):
+def test_daily_job_publishes_every_output(spark, raw001, expected_summary, scratch):
     root = f"{scratch}/job"
     daily_job.run_daily_job(raw001, root)
-    assert _summary_rows(_published(spark, root)) == reference_summary
+    assert _summary_rows(_published(spark, root)) == expected_summary
     texts = daily_job.read_published(spark, root, daily_job.TEXT)
-    assert texts.count() == len(reference_summary)
+    assert texts.count() == len(expected_summary)
     assert all(r.content.endswith("%\n") and not r.content.endswith("\n\n") for r in texts.collect())
-    assert daily_job.read_published(spark, root, daily_job.HTML).count() >= len(reference_summary)
+    assert daily_job.read_published(spark, root, daily_job.HTML).count() >= len(expected_summary)
     before = _summary_rows(_published(spark, root))
     daily_job.run_daily_job(raw001, root, resume=False)
     assert _summary_rows(_published(spark, root)) == before
@@ -111,7 +111,7 @@ class _Stop(Exception):
     pass
 
 
-def test_resume_after_stop_equals_one_run(spark, raw001, reference_summary, scratch):
+def test_resume_after_stop_equals_one_run(spark, raw001, expected_summary, scratch):
     root = f"{scratch}/resume"
 
     def stop(_):
@@ -119,10 +119,10 @@ def test_resume_after_stop_equals_one_run(spark, raw001, reference_summary, scra
 
     with pytest.raises(_Stop):
         daily_job.run_daily_job(raw001, root, days_per_batch=30, after_batch=stop)
-    assert 0 < _published(spark, root).count() < len(reference_summary)
+    assert 0 < _published(spark, root).count() < len(expected_summary)
     written = daily_job.run_daily_job(raw001, root, days_per_batch=30)
-    assert len(written) == len(reference_summary) - 30
-    assert _summary_rows(_published(spark, root)) == reference_summary
+    assert len(written) == len(expected_summary) - 30
+    assert _summary_rows(_published(spark, root)) == expected_summary
 
 
 def test_uncommitted_dates_stay_invisible(spark, raw001, scratch):
@@ -132,19 +132,19 @@ def test_uncommitted_dates_stay_invisible(spark, raw001, scratch):
     assert _published(spark, root).count() == 0
 
 
-def test_range_run_leaves_other_dates(spark, raw001, reference_summary, scratch):
+def test_range_run_leaves_other_dates(spark, raw001, expected_summary, scratch):
     root = f"{scratch}/range"
     daily_job.run_daily_job(raw001, root)
     lo, hi = dt.date(2025, 2, 1), dt.date(2025, 2, 3)
     changed = raw001.where(F.col("run_date").between(lo, hi)).where(F.col("seq") % 2 == 0)
     daily_job.run_daily_job(changed, root, lo, hi, resume=False)
     got = {r[0]: r for r in _summary_rows(_published(spark, root))}
-    ref = {r[0]: r for r in reference_summary}
+    ref = {r[0]: r for r in expected_summary}
     assert all(got[d] == ref[d] for d in ref if not (lo <= d <= hi))
     assert any(got[d] != ref[d] for d in ref if lo <= d <= hi)
 
 
-def test_incremental_refresh_equals_full_run(spark, raw001, reference_summary, scratch):
+def test_incremental_refresh_equals_full_run(spark, raw001, expected_summary, scratch):
     root = f"{scratch}/incremental"
     span = raw001.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
     step = (span.hi - span.lo) / 3
@@ -154,4 +154,4 @@ def test_incremental_refresh_equals_full_run(spark, raw001, reference_summary, s
     incremental.refresh_landed(raw001, root, span.hi)
     assert incremental.landed_until(spark, root) == span.hi
     assert incremental.refresh_landed(raw001, root, span.hi) == []
-    assert _summary_rows(_published(spark, root)) == reference_summary
+    assert _summary_rows(_published(spark, root)) == expected_summary
