@@ -329,3 +329,63 @@ def test_request_urls_and_normalized_payloads(spark, folder, raw_pd):
     for r in jobs.normalize_raw_payloads(spark, folder).collect():
         assert "\n" not in r.compact_json
         assert json.loads(r.compact_json) == json.loads(kept[(r.run_date, r.source_key)])
+
+
+def test_monthly_climate_and_archive_overlap(spark, folder, history):
+    months = defaultdict(list)
+    for r in history:
+        d = _utc(r["dt"]).date()
+        months[(r["city"], d.replace(day=1))].append(r)
+    got = {(r.city, r.month): r for r in jobs.monthly_city_climate(spark, folder).collect()}
+    assert set(got) == set(months)
+    for k, rows in months.items():
+        for col, out in [("temp", "mean_temp"), ("humidity", "mean_humidity"), ("clouds", "mean_clouds")]:
+            vals = [r[col] for r in rows if r[col] is not None]
+            assert _close(getattr(got[k], out), sum(vals) / len(vals) if vals else None)
+    archive = pd.read_parquet(os.path.join(folder, "flat_archive.parquet")).drop_duplicates()
+    arch = defaultdict(list)
+    for r in archive.itertuples():
+        if not pd.isna(r.temp):
+            arch[(r.city, _utc(r.dt).date())].append(r.temp)
+    raw = defaultdict(list)
+    for r in history:
+        if r["temp"] is not None:
+            raw[(r["city"], _utc(r["dt"]).date())].append(r["temp"])
+    got = {(r.city, r.date): r for r in jobs.archive_overlap_differences(spark, folder).collect()}
+    assert set(got) == set(arch) & set(raw)
+    for k, r in got.items():
+        a, b = sum(arch[k]) / len(arch[k]), sum(raw[k]) / len(raw[k])
+        assert _close(r.archive_mean, a) and _close(r.raw_mean, b) and _close(r.difference, b - a)
+
+
+def test_implausible_readings(spark, folder, raw_pd):
+    want = {}
+    for (day, key), r in bf.latest(raw_pd).items():
+        reason, obs = bf.judge(r["payload"])
+        if reason is not None:
+            continue
+        problems = [c for c in ["temp", "feels_like", "temp_min", "temp_max"]
+                    if obs[c] is not None and not -90.0 <= obs[c] <= 60.0]
+        problems += [c for c in ["humidity", "clouds"] if obs[c] is not None and not 0 <= obs[c] <= 100]
+        if obs["temp_min"] is not None and obs["temp_max"] is not None and obs["temp_min"] > obs["temp_max"]:
+            problems.append("min_above_max")
+        if problems:
+            want[(pd.Timestamp(day).date(), key)] = problems
+    got = {(r.run_date, r.source_key): list(r.problems) for r in jobs.implausible_readings(spark, folder).collect()}
+    assert got == want
+
+
+def test_temp_quantiles_within_rank_bounds(spark, folder, numeric):
+    temps = defaultdict(list)
+    for r in numeric:
+        if r["temp"] is not None:
+            temps[r["run_date"]].append(r["temp"])
+    got = {r.run_date: r for r in jobs.approx_temp_quantiles_per_day(spark, folder).collect()}
+    assert set(got) == set(temps)
+    for day, values in temps.items():
+        r = got[day]
+        assert r.n == len(values)
+        for q, v in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            assert v in values
+            assert sum(1 for x in values if x < v) <= (q + 0.01) * len(values)
+            assert sum(1 for x in values if x <= v) >= (q - 0.01) * len(values)
