@@ -145,7 +145,8 @@ def filter_city_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report.report_html(_display(spark, tables_dir), summary_text(spark, tables_dir))
+    numeric = _numeric(spark, tables_dir)
+    return report.report_html(observations.display_table(numeric), summary.summary_text(numeric))
 
 
 # ---- history and archive --------------------------------------------------------------
@@ -209,9 +210,7 @@ def normalize_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = _judged(spark, tables_dir)
-    return health.daily_quality_scorecard(
-        raw_responses(spark, tables_dir), _kept(spark, tables_dir), parsing.reject_bad_payloads(judged)
-    )
+    return health.daily_quality_scorecard(raw_responses(spark, tables_dir), judged, parsing.reject_bad_payloads(judged))
 
 
 def implausible_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

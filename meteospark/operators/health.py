@@ -179,7 +179,9 @@ def normalize_raw_payloads(kept: DataFrame) -> DataFrame:
 
 
 def daily_quality_scorecard(raw: DataFrame, kept: DataFrame, rejects: DataFrame) -> DataFrame:
-    """One line per run date on landings, repeats, missing responses, rejects and late rows."""
+    """One line per run date on landings, repeats, missing responses, rejects and late rows.
+    ``kept`` holds one row per kept (run_date, source_key): the latest payloads, or their
+    judged rows, which carry the same keys without the payload text."""
     per_row = landing_multiplicity(raw)
     landings = per_row.groupBy("run_date").agg(
         F.sum("copies").alias("landed_rows"),
