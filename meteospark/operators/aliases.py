@@ -5,7 +5,7 @@ edge per distinct (source_key, city) pair. Connected components follow from min-
 propagation: every key starts labelled with itself, each city takes the smallest label of
 its keys, each key the smallest label of its cities, until no label changes. The loop runs
 on the driver but every round is a distributed join and aggregate over the edge table; the
-labels are checkpointed to the shared checkpoint folder each round to keep lineage short.
+labels are written to the shared checkpoint folder each round to keep lineage short.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from meteospark.session import cut_lineage
 def alias_components(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per source key: its component (smallest key of the component in binary order) and
     the numbers of distinct keys and city names in that component."""
-    edges = cut_lineage(flat.select("source_key", "city").distinct())
-    key_label = cut_lineage(edges.select("source_key").distinct().withColumn("label", F.col("source_key")))
+    edges = cut_lineage(flat.select("source_key", "city").distinct(), "alias-edges")
+    key_label = cut_lineage(edges.select("source_key").distinct().withColumn("label", F.col("source_key")), "alias-labels")
     city_label = None
     for _ in range(max_rounds):
         city_label = edges.join(key_label, "source_key").groupBy("city").agg(F.min("label").alias("label"))
         next_label = cut_lineage(
-            edges.join(city_label, "city").groupBy("source_key").agg(F.min("label").alias("label"))
+            edges.join(city_label, "city").groupBy("source_key").agg(F.min("label").alias("label")), "alias-labels"
         )
         changed = next_label.join(key_label.withColumnRenamed("label", "old"), "source_key").where(
             F.col("label") != F.col("old")

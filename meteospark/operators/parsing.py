@@ -164,7 +164,7 @@ def judge_latest(raw: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
     )).alias("hi")
     lowest = F.max(F.struct(*_ORDER, (-fp["len"]).alias("len"), (-fp["h1"]).alias("h1"), (-fp["h2"]).alias("h2"))).alias("lo")
-    chosen = cut_lineage(judged.groupBy("run_date", "source_key").agg(highest, lowest))
+    chosen = cut_lineage(judged.groupBy("run_date", "source_key").agg(highest, lowest), "latest-judged")
     hi, lo = F.col("hi"), F.col("lo")
     tied = (hi["fp"]["len"] != -lo["len"]) | (hi["fp"]["h1"] != -lo["h1"]) | (hi["fp"]["h2"] != -lo["h2"])
     columns = [

@@ -35,10 +35,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder and return the copy.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared checkpoint
+    folder and return the table read back.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or local copies.
+    The copy survives the loss of executors, unlike cached or local copies, and is computed
+    by a single job (an eager RDD checkpoint would compute an unpersisted plan twice);
+    later readers get Parquet's column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
