@@ -45,10 +45,22 @@ def archive_rows(archive: DataFrame) -> DataFrame:
     )
 
 
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Bag union matched by column name: duplicates are kept, columns missing from a frame
+    are filled with nulls and differing numeric types are widened. Batches written by
+    different exporters can be combined whatever their column order."""
+    if not frames:
+        raise ValueError("union_by_name needs at least one frame")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def union_with_archive(flat: DataFrame, archive: DataFrame) -> DataFrame:
     """Bag union of current flat observations and the archive, matched by column name."""
     current = flat.select(*[c for c in UNION_COLUMNS if c != "origin"], F.lit(RAW_ORIGIN).alias("origin"))
-    return current.unionByName(archive_rows(archive), allowMissingColumns=True).select(*UNION_COLUMNS)
+    return union_by_name([current, archive_rows(archive)]).select(*UNION_COLUMNS)
 
 
 def merge_observation_history(rows: DataFrame) -> DataFrame:

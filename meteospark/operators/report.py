@@ -19,6 +19,19 @@ DISPLAY_HEADERS = ["city", "date", "temp", "feels_like", "temp_range", "humidity
 PAGE_SIZE = 1000
 
 
+def filter_city(display: DataFrame, choice: str) -> DataFrame:
+    """The rows a filter choice shows: 'all' in any case keeps every row (no predicate),
+    anything else keeps rows whose lower-cased city equals the lower-cased choice."""
+    if choice.lower() == ALL_VALUE:
+        return display
+    return display.where(F.lower("city") == F.lit(choice.lower()))
+
+
+def spaced_headers(df: DataFrame) -> DataFrame:
+    """Column names with each underscore replaced by a space, as the report shows them."""
+    return df.withColumnsRenamed({c: c.replace("_", " ") for c in df.columns if "_" in c})
+
+
 def distinct_cities_per_day(display: DataFrame) -> DataFrame:
     """Each exact city name of a day's display table, its first seq and its row count."""
     return display.groupBy("run_date", "city").agg(

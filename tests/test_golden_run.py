@@ -84,3 +84,21 @@ def test_html_escapes_every_value(spark, numeric):
     assert "Salt &amp; Stone" in html and "Salt & Stone" not in html
     assert "<th>feels like</th>" in html and "<th>temp range</th>" in html
     assert "Date: 16-06-2024" in html
+
+
+def test_filter_city_and_spaced_headers(numeric):
+    display = observations.display_table(numeric)
+    assert report.filter_city(display, "NORTH BAY").count() == 1
+    assert report.filter_city(display, "North").count() == 0
+    assert report.filter_city(display, "All").count() == 4
+    assert report.spaced_headers(display.select("city", "feels_like", "temp_range")).columns == ["city", "feels like", "temp range"]
+
+
+def test_union_by_name_aligns_and_fills(spark):
+    from meteospark.operators.history import union_by_name
+
+    a = spark.createDataFrame([("A", 1, 5)], "city string, dt bigint, clouds int")
+    b = spark.createDataFrame([(2.5, "B", 2), (2.5, "B", 2)], "temp double, city string, dt bigint")
+    out = union_by_name([a, b])
+    rows = sorted((r.city, r.dt, r.clouds, r.temp) for r in out.collect())
+    assert rows == [("A", 1, 5, None), ("B", 2, None, 2.5), ("B", 2, None, 2.5)]
