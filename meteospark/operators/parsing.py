@@ -134,34 +134,49 @@ TIE_BROADCAST_ROWS = 1_000_000
 _ORDER = ["fetched_at", "seq", "run_id"]
 
 
-def judge_latest(raw: DataFrame) -> DataFrame:
-    """The judged row of each run date's latest payload per source key, computed without
-    shuffling payload bodies.
+NARROW_JUDGED_COLUMNS = [
+    "run_date", "source_key", "requested_city", "object_key", "run_id", "seq", "http_status", "fetched_at",
+    "fp", "reason", "name", "dt", "main", "clouds", "payload",
+]
 
-    Every landed payload is judged where it is scanned; the latest row per key is then
-    chosen among narrow judged rows (the order fields, a payload fingerprint and the parsed
-    fields), and the payload text travels only for rejected rows, which keep it for the
-    quarantine. The rule "then greatest payload in binary order" needs the text only when
-    two different bodies tie on (fetched_at, seq, run_id): a second maximum, over the
-    negated fingerprint, detects exactly those keys, and only their rows are re-read and
-    compared in full. The narrow result is checkpointed to the shared checkpoint folder
-    before the tie check, so nothing is judged twice.
 
-    Same columns and values as ``judge_payloads(latest_payload_per_source(raw))``, with
-    ``payload`` kept for rejected rows only.
-    """
+def judge_landed(raw: DataFrame) -> DataFrame:
+    """Every landed row that has a payload, judged where it is scanned and reduced to
+    narrow columns: keys, order fields, a payload fingerprint, the judged fields, and the
+    payload text for rejected rows only (the quarantine keeps it)."""
     from meteospark.operators.landing import payload_fingerprint, with_source_key
-    from meteospark.session import cut_lineage
 
     landed = with_source_key(spread_for_parsing(raw.where(F.col("payload").isNotNull()))).select(
         "run_date", "source_key", "requested_city", "object_key", "run_id", "seq", "http_status",
         "fetched_at", "payload", payload_fingerprint().alias("fp"),
     )
     judged = judge_payloads(landed)
+    return judged.select(
+        *[c for c in NARROW_JUDGED_COLUMNS if c != "payload"],
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+    )
+
+
+def choose_latest(judged: DataFrame, raw: DataFrame) -> DataFrame:
+    """The judged row of each run date's latest payload per source key, from narrow
+    judged rows (``judge_landed``).
+
+    The latest row is chosen among narrow rows, so payload bodies are never shuffled. The
+    rule "then greatest payload in binary order" needs the text only when two different
+    bodies tie on (fetched_at, seq, run_id): a second maximum, over the negated
+    fingerprint, detects exactly those keys, and only their rows are re-read from ``raw``
+    and compared in full (broadcast behind a row-count check, a shuffle join beyond it,
+    nothing at all when there are none). The narrow result is written under the shared
+    checkpoint folder before the tie check, so nothing is judged twice. Repeated identical
+    rows in ``judged`` change nothing.
+    """
+    from meteospark.operators.landing import with_source_key
+    from meteospark.session import cut_lineage
+
     fp = F.col("fp")
     highest = F.max(F.struct(
         *_ORDER, "fp", "requested_city", "object_key", "http_status", "reason", "name", "dt", "main", "clouds",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+        "payload",
     )).alias("hi")
     lowest = F.max(F.struct(*_ORDER, (-fp["len"]).alias("len"), (-fp["h1"]).alias("h1"), (-fp["h2"]).alias("h2"))).alias("lo")
     chosen = cut_lineage(judged.groupBy("run_date", "source_key").agg(highest, lowest), "latest-judged")
@@ -190,3 +205,13 @@ def judge_latest(raw: DataFrame) -> DataFrame:
     ))
     resolved = resolved.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
     return settled.unionByName(resolved.select(*settled.columns))
+
+
+def judge_latest(raw: DataFrame) -> DataFrame:
+    """The judged row of each run date's latest payload per source key, computed without
+    shuffling payload bodies: ``choose_latest(judge_landed(raw), raw)``.
+
+    Same columns and values as ``judge_payloads(latest_payload_per_source(raw))``, with
+    ``payload`` kept for rejected rows only.
+    """
+    return choose_latest(judge_landed(raw), raw)

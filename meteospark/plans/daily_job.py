@@ -80,9 +80,13 @@ def read_published(spark: SparkSession, root: str, name: str, schema: str | None
 
 def build_outputs(raw: DataFrame) -> dict[str, DataFrame]:
     """Judge the latest payload per key once and derive every output from the judged rows.
-    ``judge_latest`` stores its narrow result as a reliable checkpoint, so each output
+    ``judge_latest`` stores its narrow result under the checkpoint folder, so each output
     reads that copy instead of re-reading and re-parsing the raw payloads."""
-    stored = parsing.judge_latest(raw)
+    return outputs_from_judged(parsing.judge_latest(raw))
+
+
+def outputs_from_judged(stored: DataFrame) -> dict[str, DataFrame]:
+    """Every published output from the judged latest rows of a set of run dates."""
     numeric = observations.numeric_observations(observations.flatten_observations(parsing.parse_payloads(stored)))
     display = observations.display_table(numeric)
     figures = summary.daily_figures(numeric)
@@ -112,6 +116,12 @@ def _commit(spark: SparkSession, root: str, dates: list[dt.date], attempt: str)
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(Outputs(root).path(COMMITS))
 
 
+def publish_judged(stored: DataFrame, root: str, dates: list[dt.date]) -> None:
+    """Publish and commit ``dates`` from their judged latest rows."""
+    publish(outputs_from_judged(stored), root)
+    _commit(stored.sparkSession, root, sorted(set(dates)), uuid.uuid4().hex)
+
+
 def run_dates_of(raw: DataFrame) -> list[dt.date]:
     """The distinct run dates of a raw input: one value per calendar day, a small set."""
     return sorted(r.run_date for r in raw.select("run_date").distinct().collect())

@@ -10,6 +10,7 @@ from meteospark.functions.text import source_key
 from meteospark.operators import history as hist
 from meteospark.operators.climate import exact_avg
 from meteospark.operators.landing import NARROW_COLUMNS, payload_fingerprint
+from meteospark.operators import parsing
 from meteospark.operators.parsing import judge_payloads
 from meteospark.plans import daily_job, upsert
 from meteospark.sources.tables import table_schema
@@ -42,20 +43,29 @@ def _dedup_keys(df: DataFrame) -> DataFrame:
 # ---- daily summary kept current ---------------------------------------------------------
 
 def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Publish the daily outputs while rows land. Each micro-batch is appended to a landed
-    log partitioned by run date; the run dates it touches are then recomputed from the log
-    and republished (see ``plans.daily_job``). A replayed batch appends identical rows,
+    """Publish the daily outputs while rows land.
+
+    Each micro-batch judges only its own rows and appends them to two logs partitioned by
+    run date: the narrow judged rows (``parsing.judge_landed``) and the raw rows. The run
+    dates a batch touches are then recomputed from the judged log alone, which holds no
+    payload text for valid rows, so old payloads are never parsed again; the raw log is
+    read only for keys where different bodies tie. A replayed batch appends identical rows,
     which the latest-payload rule counts once, so replays change nothing."""
-    log = f"{root.rstrip('/')}/_landed"
+    raw_log = f"{root.rstrip('/')}/_landed"
+    judged_log = f"{root.rstrip('/')}/_judged"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = batch.select(*RAW_COLUMNS)
-        touched = [r.run_date for r in rows.select("run_date").distinct().collect()]
+        touched = sorted(r.run_date for r in rows.select("run_date").distinct().collect())
         if not touched:
             return
-        rows.write.mode("append").partitionBy("run_date").parquet(log)
-        landed = batch.sparkSession.read.schema(table_schema("raw_responses")).parquet(log)
-        daily_job.refresh_run_dates(landed, root, touched)
+        rows.write.mode("append").partitionBy("run_date").parquet(raw_log)
+        parsing.judge_landed(rows).write.mode("append").partitionBy("run_date").parquet(judged_log)
+        in_touched = F.col("run_date").isin(touched)
+        judged = spark.read.parquet(judged_log).where(in_touched)
+        landed = spark.read.schema(table_schema("raw_responses")).parquet(raw_log).where(in_touched)
+        daily_job.publish_judged(parsing.choose_latest(judged, landed), root, touched)
 
     return _run(stream.writeStream.foreachBatch(publish_batch), checkpoint, available_now)
 
