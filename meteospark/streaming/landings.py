@@ -56,12 +56,15 @@ def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, availabl
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*RAW_COLUMNS)
-        touched = sorted(r.run_date for r in rows.select("run_date").distinct().collect())
-        if not touched:
-            return
-        rows.write.mode("append").partitionBy("run_date").parquet(raw_log)
-        parsing.judge_landed(rows).write.mode("append").partitionBy("run_date").parquet(judged_log)
+        rows = batch.select(*RAW_COLUMNS).persist()
+        try:
+            touched = sorted(r.run_date for r in rows.select("run_date").distinct().collect())
+            if not touched:
+                return
+            rows.write.mode("append").partitionBy("run_date").parquet(raw_log)
+            parsing.judge_landed(rows).write.mode("append").partitionBy("run_date").parquet(judged_log)
+        finally:
+            rows.unpersist()
         in_touched = F.col("run_date").isin(touched)
         judged = spark.read.parquet(judged_log).where(in_touched)
         landed = spark.read.schema(table_schema("raw_responses")).parquet(raw_log).where(in_touched)
