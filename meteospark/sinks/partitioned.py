@@ -2,10 +2,10 @@
 
 All writers use dynamic partition overwrite: a write touches exactly the ``run_date``
 partitions present in its input and leaves every other partition byte-for-byte as it was.
-Rows are clustered by run date before writing. Row-level outputs (the raw zone, the
-display table) are also spread by a hash of their key over ``files_per_date`` tasks, so
-a large day is written in parallel as a bounded number of files; one-row-per-day outputs
-(summaries, texts) are written by a single task per date, as one file.
+Rows are clustered by run date before writing, so each date's partition is written by
+one task as one file: the published tables hold at most one row per kept key and day.
+The raw zone, whose days can hold very large payload volumes, is also spread by a hash of
+the object key over ``files_per_date`` tasks, so a large day is written in parallel.
 """
 
 from __future__ import annotations

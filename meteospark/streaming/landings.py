@@ -61,8 +61,9 @@ def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, availabl
             touched = sorted(r.run_date for r in rows.select("run_date").distinct().collect())
             if not touched:
                 return
-            rows.write.mode("append").partitionBy("run_date").parquet(raw_log)
-            parsing.judge_landed(rows).write.mode("append").partitionBy("run_date").parquet(judged_log)
+            rows.repartition("run_date").write.mode("append").partitionBy("run_date").parquet(raw_log)
+            judged = parsing.judge_landed(rows).repartition("run_date")
+            judged.write.mode("append").partitionBy("run_date").parquet(judged_log)
         finally:
             rows.unpersist()
         in_touched = F.col("run_date").isin(touched)
