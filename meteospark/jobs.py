@@ -327,8 +327,9 @@ def write_summary_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _out(spark, "report-html")
-    partitioned.write_texts(report_html(spark, tables_dir), path, "html", ["run_date", "page"])
-    return partitioned.read_texts(spark, path, ["run_date", "page"])
+    partitioned.write_texts(report_html(spark, tables_dir), path, "html")
+    stored = partitioned.read_texts(spark, path)
+    return stored.select("run_date", report.page_of(F.col("content")).alias("page"), "content")
 
 
 def _published_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,13 @@ ALL_VALUE = "all"
 ALL_LABEL = "All cities"
 DISPLAY_HEADERS = ["city", "date", "temp", "feels_like", "temp_range", "humidity", "clouds"]
 PAGE_SIZE = 1000
+# Each page names its number in a meta tag, so a stored page identifies itself.
+PAGE_PATTERN = r'<meta name="page" content="([0-9]+)">'
+
+
+def page_of(html) -> "F.Column":
+    """The page number a stored report page names in its meta tag."""
+    return F.regexp_extract(html, PAGE_PATTERN, 1).cast("int")
 
 
 def filter_city(display: DataFrame, choice: str) -> DataFrame:
@@ -99,7 +106,8 @@ def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE
     options = F.array_join(F.transform(F.array_distinct(F.transform("items", lambda r: r["city"])), _option), "")
     headers = "".join(f"<th>{h.replace('_', ' ')}</th>" for h in DISPLAY_HEADERS)
     html = F.concat(
-        F.lit('<html><head><meta charset="UTF-8"><title>Weather Dashboard</title></head><body>\n'),
+        F.lit('<html><head><meta charset="UTF-8"><meta name="page" content="'), F.col("page").cast("string"),
+        F.lit('"><title>Weather Dashboard</title></head><body>\n'),
         F.lit("<h1>Daily Weather Dashboard</h1>\n<h2>Date: "), F.date_format("run_date", "dd-MM-yyyy"),
         F.lit("</h2>\n<pre>"), F.coalesce(html_escape("text"), F.lit("")), F.lit("</pre>\n<hr>\n"),
         F.lit(f'<select id="city-dropdown"><option value=\'{ALL_VALUE}\'>{ALL_LABEL}</option>'), options,

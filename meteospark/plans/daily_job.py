@@ -6,7 +6,7 @@ Layout under an output root::
     processed/daily_forecast/run_date=.../  display table (Parquet)
     summaries/table/run_date=.../        daily summary (Parquet)
     summaries/text/run_date=.../         summary text (UTF-8 text)
-    summaries/html/run_date=.../page=.../  HTML report pages
+    summaries/html/run_date=.../         HTML report pages, one file each
     _commits/                            one marker row per fully published run date
 
 Publishing a set of run dates replaces exactly those partitions of every output (dynamic
@@ -70,9 +70,11 @@ def committed_dates(spark: SparkSession, root: str) -> DataFrame:
 def read_published(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
     """A published dataset restricted to committed run dates."""
     out = Outputs(root)
-    if name in (TEXT, HTML):
-        cols = ["run_date", "page"] if name == HTML else ["run_date"]
-        data = partitioned.read_texts(spark, out.path(name), cols)
+    if name == HTML:
+        data = partitioned.read_texts(spark, out.path(name))
+        data = data.select("run_date", report.page_of(F.col("content")).alias("page"), "content")
+    elif name == TEXT:
+        data = partitioned.read_texts(spark, out.path(name))
     else:
         data = partitioned.read_parquet(spark, out.path(name), schema)
     return data.join(committed_dates(spark, root), "run_date", "left_semi")
@@ -108,7 +110,7 @@ def publish(outputs: dict[str, DataFrame], root: str) -> None:
     partitioned.write_parquet(outputs[DISPLAY], out.path(DISPLAY))
     partitioned.write_parquet(outputs[SUMMARY], out.path(SUMMARY))
     partitioned.write_texts(outputs[TEXT], out.path(TEXT), "text")
-    partitioned.write_texts(outputs[HTML], out.path(HTML), "html", ["run_date", "page"])
+    partitioned.write_texts(outputs[HTML], out.path(HTML), "html")
 
 
 def _commit(spark: SparkSession, root: str, dates: list[dt.date], attempt: str) -> None:

@@ -48,14 +48,16 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def write_texts(df: DataFrame, path: str, text_col: str, partition_cols: list[str] | None = None) -> None:
-    """Store one UTF-8 text per partition. Spark's text writer ends each record with a
-    newline, so one final newline of the text is removed first: the stored file then holds
-    the text exactly, ending in exactly one newline."""
+    """Store each row's text as its own UTF-8 file in its run date's folder. Spark's text
+    writer ends each record with a newline, so one final newline of the text is removed
+    first: the stored file then holds the text exactly, ending in exactly one newline.
+    Rewriting a run date replaces all of its files, however many the new write has."""
     cols = partition_cols or [PARTITION]
     body = F.regexp_replace(F.col(text_col), r"\n$", "").alias("value")
     (
         _by_date(df.select(*cols, body), cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 1)
         .partitionBy(*cols)
         .text(path)
     )

@@ -155,3 +155,12 @@ def test_incremental_refresh_equals_full_run(spark, raw001, expected_summary, sc
     assert incremental.landed_until(spark, root) == span.hi
     assert incremental.refresh_landed(raw001, root, span.hi) == []
     assert _summary_rows(_published(spark, root)) == expected_summary
+
+
+def test_rewriting_a_date_replaces_all_its_files(spark, scratch):
+    path = f"{scratch}/pages"
+    first = spark.createDataFrame([(D1, "<p>1</p>\n"), (D1, "<p>2</p>\n"), (D2, "<p>x</p>\n")], "run_date date, html string")
+    partitioned.write_texts(first, path, "html")
+    partitioned.write_texts(spark.createDataFrame([(D1, "<p>only</p>\n")], "run_date date, html string"), path, "html")
+    got = sorted((r.run_date, r.content) for r in partitioned.read_texts(spark, path).collect())
+    assert got == [(D1, "<p>only</p>\n"), (D2, "<p>x</p>\n")]
