@@ -1,8 +1,10 @@
 """The report's city filter and HTML page.
 
-The HTML report of a run date is split into pages of display rows keyed by
-``seq div page_size``, so no single string or task has to hold a whole large day. Each page
-carries the date, the summary text and a city filter for its own rows.
+The HTML report of a run date is split into pages of about ``page_size`` display rows, so
+no single string or task has to hold a whole large day: a day with n rows gets
+ceil(n / page_size) pages and each row goes to the page given by a hash of its source key.
+Each page carries the date, the summary text and a city filter for its own rows, which
+are listed in request order.
 """
 
 from __future__ import annotations
@@ -96,9 +98,14 @@ def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE
     """One HTML page per (run_date, page): date, escaped summary text, a city filter over
     the page's cities in first-seen order and its slice of the display table with spaced
     headers. Every value is HTML-escaped."""
-    page = (F.col("seq") / F.lit(page_size)).cast("bigint")
+    # One row per run date: a calendar-bounded table, safe to broadcast.
+    per_day = display.groupBy("run_date").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(page_size))).cast("bigint").alias("_pages")
+    )
+    paged = display.join(F.broadcast(per_day), "run_date")
+    page = F.pmod(F.xxhash64("source_key"), F.col("_pages"))
     row_html = F.concat(F.lit("<tr>"), *[_cell(c) for c in DISPLAY_HEADERS], F.lit("</tr>"))
-    rows = display.select("run_date", page.alias("page"), "seq", "source_key", "city", row_html.alias("row_html"))
+    rows = paged.select("run_date", page.alias("page"), "seq", "source_key", "city", row_html.alias("row_html"))
     pages = rows.groupBy("run_date", "page").agg(
         F.array_sort(F.collect_list(F.struct("seq", "source_key", "city", "row_html"))).alias("items")
     )

@@ -102,3 +102,15 @@ def test_union_by_name_aligns_and_fills(spark):
     out = union_by_name([a, b])
     rows = sorted((r.city, r.dt, r.clouds, r.temp) for r in out.collect())
     assert rows == [("A", 1, 5, None), ("B", 2, None, 2.5), ("B", 2, None, 2.5)]
+
+
+def test_large_day_is_split_into_bounded_pages(spark, numeric):
+    from pyspark.sql import functions as F
+
+    display = observations.display_table(numeric)
+    many = display.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(599)))).select(
+        "run_date", F.concat("source_key", F.col("k").cast("string")).alias("source_key"), "seq", "city", "date",
+        "temp", "feels_like", "temp_range", "humidity", "clouds")
+    pages = report.report_html(many, summary.summary_text(numeric), page_size=1000).collect()
+    assert len(pages) == 3
+    assert sum(p.html.count("<tr><td>") for p in pages) == 2400
