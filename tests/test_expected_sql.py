@@ -31,7 +31,7 @@ def _value(v):
     if isinstance(v, list):
         return [_value(x) for x in v]
     if isinstance(v, float):
-        return round(v, 12)
+        return float(f"{v:.12g}")
     return v
 
 
