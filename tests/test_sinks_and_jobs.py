@@ -164,3 +164,19 @@ def test_rewriting_a_date_replaces_all_its_files(spark, scratch):
     partitioned.write_texts(spark.createDataFrame([(D1, "<p>only</p>\n")], "run_date date, html string"), path, "html")
     got = sorted((r.run_date, r.content) for r in partitioned.read_texts(spark, path).collect())
     assert got == [(D1, "<p>only</p>\n"), (D2, "<p>x</p>\n")]
+
+
+def test_multiline_json_reader_declares_the_schema(spark, scratch):
+    import os
+
+    from tests.builders import payload as make_payload
+
+    os.makedirs(f"{scratch}/docs")
+    for name, body in [("a", make_payload(name="A", temp_min=5, temp_max=7)), ("b", make_payload(name="B", clouds=None))]:
+        with open(f"{scratch}/docs/{name}_weather.json", "w", encoding="utf-8") as f:
+            f.write(body)
+    df = raw_zone.read_json_documents(spark, f"{scratch}/docs")
+    rows = {r.name: r for r in df.collect()}
+    assert dict(df.dtypes)["main"].startswith("struct<temp:double")
+    assert rows["A"].main.temp_min == 5.0 and rows["B"].clouds is None
+    assert rows["A"].file_path.endswith("a_weather.json")
