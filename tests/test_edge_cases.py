@@ -146,3 +146,14 @@ def test_narrow_latest_judging_equals_payload_path(spark, odd):
         "payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).select(*narrow.columns)
     assert narrow.exceptAll(exact).count() == 0 and exact.exceptAll(narrow).count() == 0
     assert narrow.count() == exact.count()
+
+
+def test_empty_inputs_give_typed_empty_outputs(spark):
+    rows = [{"requested_city": "A", "payload": None, "http_status": None, "error": "timeout"}]
+    for raw in [raw_rows(spark, rows), raw_rows(spark, rows).where("1 = 0")]:
+        judged = parsing.judge_latest(raw)
+        numeric = observations.numeric_observations(observations.flatten_observations(parsing.parse_payloads(judged)))
+        out = summary.daily_summary(numeric)
+        assert out.count() == 0
+        assert dict(out.dtypes)["avg_temp"] == "double" and dict(out.dtypes)["hottest_city"] == "string"
+        assert summary.summary_text(numeric).count() == 0
