@@ -16,7 +16,7 @@ TABLES = ["watch_cities", "fetch_runs", "raw_responses", "flat_archive", "view_c
 
 
 def _value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
