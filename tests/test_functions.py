@@ -42,6 +42,8 @@ def test_request_url_form_encodes_and_has_no_key(spark):
     assert url == "https://weather.example/data/2.5/weather?q=Salt+%26+Stone&units=metric"
     assert _one(spark, lambda c: text.request_url("https://w.example/", c), "Zürich.-*_", "string").endswith(
         "q=Z%C3%BCrich.-*_&units=metric")
+    assert _one(spark, lambda c: text.request_url("https://w.example", c), "a~b+c/d", "string").endswith(
+        "q=a%7Eb%2Bc%2Fd&units=metric")
 
 
 def test_measure_rounding_is_half_up_on_shortest_form(spark):
