@@ -1,11 +1,8 @@
 """Alias groups of requested city keys, linked through the service names they resolve to.
 
-The graph is bipartite: source keys on one side, service city names on the other, one
-edge per distinct (source_key, city) pair. Connected components follow from min-label
-propagation: every key starts labelled with itself, each city takes the smallest label of
-its keys, each key the smallest label of its cities, until no label changes. The loop runs
-on the driver but every round is a distributed join and aggregate over the edge table; the
-labels are written to the shared checkpoint folder each round to keep lineage short.
+The graph is bipartite: source keys on one side, service city names on the other, one edge
+per distinct (source_key, city) pair. Nodes are pairs (side, name) with the keys' side first,
+so the smallest node of a component is its smallest key.
 """
 
 from __future__ import annotations
@@ -13,29 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.session import cut_lineage
+from meteospark.operators.graph import connected_components
 
 
-def alias_components(flat: DataFrame, max_rounds: int = 100) -> DataFrame:
+def alias_components(flat: DataFrame) -> DataFrame:
     """Per source key: its component (smallest key of the component in binary order) and
     the numbers of distinct keys and city names in that component."""
-    edges = cut_lineage(flat.select("source_key", "city").distinct(), "alias-edges")
-    key_label = cut_lineage(edges.select("source_key").distinct().withColumn("label", F.col("source_key")), "alias-labels")
-    city_label = None
-    for _ in range(max_rounds):
-        city_label = edges.join(key_label, "source_key").groupBy("city").agg(F.min("label").alias("label"))
-        next_label = cut_lineage(
-            edges.join(city_label, "city").groupBy("source_key").agg(F.min("label").alias("label")), "alias-labels"
-        )
-        changed = next_label.join(key_label.withColumnRenamed("label", "old"), "source_key").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        key_label = next_label
-        if changed == 0:
-            break
-    city_label = edges.join(key_label, "source_key").groupBy("city").agg(F.min("label").alias("label"))
-    keys_per = key_label.groupBy("label").agg(F.count(F.lit(1)).alias("keys_in_component"))
-    cities_per = city_label.groupBy("label").agg(F.count(F.lit(1)).alias("cities_in_component"))
-    return key_label.join(keys_per, "label").join(cities_per, "label").select(
-        "source_key", F.col("label").alias("component"), "keys_in_component", "cities_in_component"
-    )
+    side = lambda n, name: F.struct(F.lit(n).alias("side"), F.col(name).alias("name"))
+    edges = flat.where("source_key is not null and city is not null").select(
+        side(0, "source_key").alias("a"), side(1, "city").alias("b"))
+    nodes = connected_components(edges)
+    sizes = nodes.groupBy("component").agg(
+        F.count_if(F.col("node.side") == 0).alias("keys_in_component"),
+        F.count_if(F.col("node.side") == 1).alias("cities_in_component"))
+    return nodes.where("node.side = 0").join(sizes, "component").select(
+        F.col("node.name").alias("source_key"), F.col("component.name").alias("component"),
+        "keys_in_component", "cities_in_component")

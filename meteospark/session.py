@@ -1,12 +1,14 @@
 """Session-level helpers: shared scratch folders and lineage cuts.
 
 Jobs that write outputs or cut lineage use the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a local run or a test) does the
-library pick a local folder, and it records that choice in the session so later calls agree.
+``spark.checkpoint.dir``. Only a local master may go without that setting: the library then
+picks a local folder and records the choice in the session, so later calls agree. On a
+cluster a missing setting is an error, since executors do not share local folders.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -16,14 +18,16 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``). Only when
-    the cluster names none, as in a local run, is a local folder chosen and registered as
-    the context's checkpoint folder, so later calls agree."""
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``). With a local
+    master and no such setting, a local folder is chosen and registered as the context's
+    checkpoint folder; with any other master that is a ``ValueError``."""
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"{_CHECKPOINT_KEY} must name a folder that all executors share (master: {sc.master})")
         root = tempfile.mkdtemp(prefix="meteospark-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -46,4 +50,17 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    table.cut_path = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`cut_lineage` wrote and nothing reads any more."""
+    delete_folder(table.sparkSession, table.cut_path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by this run, on whatever file system holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
