@@ -27,9 +27,10 @@ def targets(sources: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
     """Adds ``target`` to a table ``(source, weight, source_size)`` of one row per source.
 
     The total of all sizes is shared by weight; no target exceeds ``most`` times its source's
-    size, and what is above is shared again by weight among the others. That is one level
-    ``words per weight`` under which the tighter sources stay at their limit: sources are
-    passed in order of limit per weight until the level holds for all that follow.
+    size, and what is above is shared again by weight among the others. So there is one level
+    of words per weight for all sources below their limit. Passing sources by limit per weight,
+    the level that the rest would share rises as long as the source passed is at its limit and
+    falls afterwards; its highest value is the one that holds.
     """
     limit, order = F.col("source_size") * most, ["per_weight", F.col("source").asc_nulls_last()]
     everything = Window.partitionBy()
@@ -39,7 +40,7 @@ def targets(sources: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
         sources.withColumn("per_weight", limit / F.col("weight"))
         .withColumn("level", (F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(before), F.lit(0)))
                     / F.sum("weight").over(after))
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("per_weight"), F.col("level"))).over(everything))
+        .withColumn("level", F.max("level").over(everything))
         .withColumn("target", F.least(limit.cast("double"), F.col("level") * F.col("weight")))
         .drop("per_weight", "level"))
 

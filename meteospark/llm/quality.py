@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from meteospark.llm.shingles import constants, pieces, text_bytes, words
 
-BITS, WIDTH, EPOCHS, RATE = 15, 8, 8, 2.0
+BITS, WIDTH, RATE = 15, 8, 2.0
+#: Gradient steps at least; few labelled rows are passed more often, but all at least 5 times.
+STEPS = 20_000
 #: Labelled rows that the model is trained on at most, chosen by a hash of the id.
 TRAINING_ROWS = 4000
 _GRAM = constants(41, 2).astype(np.uint32) | np.uint32(1)
@@ -53,9 +55,9 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["buckets", "counts", "label"])
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, epochs: int = EPOCHS, rate: float = RATE) -> np.ndarray:
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, steps: int = STEPS, rate: float = RATE) -> np.ndarray:
     """Per bucket the difference of the two classes' outputs; the last entry is the bias."""
-    rng = np.random.default_rng(7)
+    rng, epochs = np.random.default_rng(7), max(5, steps // max(1, len(y)))
     vectors = rng.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
     output, bias = np.zeros((WIDTH, 2), np.float32), np.zeros(2, np.float32)
     for epoch in range(epochs):
