@@ -14,8 +14,8 @@ from meteospark.session import cut_lineage
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows without an id stay. The ids are stored first, so that Spark knows their size."""
-    return docs.join(cut_lineage(ids.distinct(), "removed"), "doc_id", "left_anti").select(docs.columns)
+    """Rows without an id stay."""
+    return docs.join(ids.distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """The documents that the mix takes, with the words ``taken`` of each (repeats counted) and
     their place in the order of the mix (``finish``)."""
     mixed = mixing.mix(docs).where("taken > 0").select("doc_id", "taken", "finish")
-    return docs.join(mixed, "doc_id")
+    return docs.join(mixed.hint("merge"), "doc_id")
 
 
 STAGES = [

@@ -130,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         if bundle:
             yield closed()
 
-    return cut_lineage(own.join(revisits, "id", "left").select("id", "url", "html", "refers_to").mapInArrow(write, INDEX), "index")
+    return cut_lineage(own.join(revisits.hint("merge"), "id", "left").select("id", "url", "html", "refers_to").mapInArrow(write, INDEX), "index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
