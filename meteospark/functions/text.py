@@ -36,7 +36,7 @@ def capitalize_first(text: Column | str) -> Column:
 
 def folder_date(object_key: Column | str) -> Column:
     """The second '/'-separated segment of a raw object key read as dd-MM-yyyy, or null."""
-    segment = F.element_at(F.split(_col(object_key), "/"), 2)
+    segment = F.try_element_at(F.split(_col(object_key), F.lit("/")), F.lit(2))
     return F.try_to_date(segment, "dd-MM-yyyy")
 
 

@@ -14,17 +14,18 @@ from pyspark.sql.window import Window
 from meteospark.operators.observations import utc_date, utc_hour
 
 # Raw measures are summed as exact decimals with this many fractional digits.
-_SUM_TYPE = "decimal(38,8)"
+_SUM_TYPE = "decimal(28,8)"
 
 
 def exact_avg(x: Column | str) -> Column:
     """Mean of the non-null values as an order-independent aggregate: the values are summed
-    as exact decimals and divided once. Values too large for the decimal fall back to a
+    as exact decimals, and the sum is divided once with 18 digits after the point before it
+    becomes a double. A group with a value of 1e20 or more, which no decimal sum holds, has a
     floating-point average."""
     v = F.col(x) if isinstance(x, str) else x
     dec = v.try_cast(_SUM_TYPE)
     n = F.count(v)
-    exact = F.sum(dec).cast("double") / n.cast("double")
+    exact = F.try_divide(F.sum(dec).try_cast(_SUM_TYPE), n.cast("decimal(12,0)")).cast("double")
     return F.when(n > 0, F.when(F.count(dec) == n, exact).otherwise(F.avg(v)))
 
 

@@ -97,7 +97,8 @@ def unresolved_sources_per_day(raw: DataFrame, parsed: DataFrame) -> DataFrame:
 def stale_observations(parsed_with_fetch: DataFrame) -> DataFrame:
     """Kept observations more than six hours older than their fetch, or dated before
     their run date."""
-    age_micros = F.unix_micros("fetched_at") - F.col("dt") * F.lit(_MICROS)
+    wide = lambda c: c.cast("decimal(20,0)")  # a time given in microseconds overflows a long
+    age_micros = wide(F.unix_micros("fetched_at")) - wide(F.col("dt")) * F.lit(_MICROS)
     before = utc_date("dt") < F.col("run_date")
     rows = parsed_with_fetch.select(
         "run_date", "source_key", "dt", "fetched_at",

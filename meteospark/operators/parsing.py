@@ -63,6 +63,8 @@ def judge_payloads(kept: DataFrame) -> DataFrame:
     leaves through a one-row generator: Catalyst does not push filters on generator output
     below it, so a later filter on ``reason`` or a measure never re-inlines the parse.
     """
+    # A repeated member name is valid JSON; its last value counts.
+    kept.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c for c in kept.columns if c != "payload"]
     doc = F.col("_doc")
     wrapped = kept.select(
@@ -129,8 +131,6 @@ def reject_bad_payloads(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-# Tie groups up to this many rows are resolved with a broadcast join; more use a shuffle.
-TIE_BROADCAST_ROWS = 1_000_000
 _ORDER = ["fetched_at", "seq", "run_id"]
 
 
@@ -165,8 +165,7 @@ def choose_latest(judged: DataFrame, raw: DataFrame) -> DataFrame:
     rule "then greatest payload in binary order" needs the text only when two different
     bodies tie on (fetched_at, seq, run_id): a second maximum, over the negated
     fingerprint, detects exactly those keys, and only their rows are re-read from ``raw``
-    and compared in full (broadcast behind a row-count check, a shuffle join beyond it,
-    nothing at all when there are none). The narrow result is written under the shared
+    and compared in full, or nothing at all when there are none. The narrow result is written under the shared
     checkpoint folder before the tie check, so nothing is judged twice. Repeated identical
     rows in ``judged`` change nothing.
     """
@@ -190,11 +189,8 @@ def choose_latest(judged: DataFrame, raw: DataFrame) -> DataFrame:
     ]
     settled = chosen.where(~tied).select(*columns)
     ties = chosen.where(tied).select("run_date", "source_key", *[hi[c].alias(c) for c in _ORDER])
-    n_ties = ties.count()
-    if n_ties == 0:
+    if ties.isEmpty():
         return settled
-    if n_ties <= TIE_BROADCAST_ROWS:
-        ties = F.broadcast(ties)
     candidates = with_source_key(raw.where(F.col("payload").isNotNull())).join(
         ties, ["run_date", "source_key", *_ORDER], "left_semi")
     resolved = judge_payloads(candidates.groupBy("run_date", "source_key").agg(

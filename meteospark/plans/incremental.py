@@ -47,7 +47,7 @@ def refresh_landed(raw: DataFrame, root: str, batch_end: dt.datetime) -> list[dt
     touched = sorted(r.run_date for r in new.select("run_date").distinct().collect())
     if touched:
         log = Outputs(root).path(JUDGED_LOG)
-        parsing.judge_landed(new).repartition("run_date").write.mode("append").partitionBy("run_date").parquet(log)
+        parsing.judge_landed(new).hint("rebalance", F.col("run_date")).write.mode("append").partitionBy("run_date").parquet(log)
         in_touched = F.col("run_date").isin(touched)
         judged = spark.read.parquet(log).where(in_touched)
         so_far = raw.where((F.col("landed_at") <= F.lit(batch_end)) & in_touched)

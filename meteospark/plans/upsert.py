@@ -22,8 +22,8 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def versions(spark: SparkSession, table_root: str) -> list[int]:
-    """Numbers of the complete versions of a table, ascending."""
+def versions(spark: SparkSession, table_root: str, complete: bool = True) -> list[int]:
+    """Numbers of a table's versions, ascending; those of stopped merges only if asked for."""
     root, fs = _fs(spark, table_root)
     if not fs.exists(root):
         return []
@@ -32,7 +32,7 @@ def versions(spark: SparkSession, table_root: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION):
             success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
+            if not complete or fs.exists(success):
                 found.append(int(name[len(_VERSION):]))
     return sorted(found)
 
@@ -48,7 +48,7 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
 def merge_into(table_root: str, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge ``updates`` into the table and return the new current version."""
     spark = updates.sparkSession
-    found = versions(spark, table_root)
+    found = versions(spark, table_root, complete=False)  # a stopped merge keeps its number
     current = read_current(spark, table_root)
     combined = updates if current is None else current.unionByName(updates.select(*current.columns))
     target = f"{table_root.rstrip('/')}/{_VERSION}{(found[-1] + 1 if found else 1):08d}"

@@ -2,10 +2,9 @@
 
 All writers use dynamic partition overwrite: a write touches exactly the ``run_date``
 partitions present in its input and leaves every other partition byte-for-byte as it was.
-Rows are clustered by run date before writing, so each date's partition is written by
-one task as one file: the published tables hold at most one row per kept key and day.
-The raw zone, whose days can hold very large payload volumes, is also spread by a hash of
-the object key over ``files_per_date`` tasks, so a large day is written in parallel.
+Rows are rebalanced by run date before writing: small dates get one file, and adaptive
+execution splits a large date by size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``)
+into several tasks and files.
 """
 
 from __future__ import annotations
@@ -16,23 +15,15 @@ from pyspark.sql import functions as F
 PARTITION = "run_date"
 
 
-FILES_PER_DATE = 16
+def _by_date(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
 
 
-def _by_date(df: DataFrame, partition_cols: list[str], spread_by: str | None = None,
-             files_per_date: int = FILES_PER_DATE) -> DataFrame:
-    keys = [F.col(c) for c in partition_cols]
-    if spread_by is not None:
-        keys.append(F.pmod(F.xxhash64(F.col(spread_by)), F.lit(files_per_date)))
-    return df.repartition(*keys)
-
-
-def write_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None,
-                  spread_by: str | None = None, files_per_date: int = FILES_PER_DATE) -> None:
+def write_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Write Snappy Parquet partitioned by run date, replacing only the dates written."""
     cols = partition_cols or [PARTITION]
     (
-        _by_date(df, cols, spread_by, files_per_date).write.mode("overwrite")
+        _by_date(df, cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
         .partitionBy(*cols)
@@ -71,14 +62,13 @@ def read_texts(spark: SparkSession, path: str, partition_cols: list[str] | None
     return df.select(*[F.col(c) for c in cols], F.col("value").alias("content"))
 
 
-def write_raw_zone(kept: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> None:
+def write_raw_zone(kept: DataFrame, path: str) -> None:
     """Store each kept payload verbatim as a JSON record (object_key, payload), partitioned
-    by run date and spread over ``files_per_date`` files per date. A run date's partition
-    is replaced whole, so keys absent from a new write disappear from it; other dates are
+    by run date. A run date's partition is replaced whole, so keys absent from a new write disappear from it; other dates are
     untouched."""
     rows = kept.select(PARTITION, "object_key", "payload")
     (
-        _by_date(rows, [PARTITION], "object_key", files_per_date).write.mode("overwrite")
+        _by_date(rows, [PARTITION]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip")
         .partitionBy(PARTITION)

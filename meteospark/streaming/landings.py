@@ -61,8 +61,8 @@ def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, availabl
             touched = sorted(r.run_date for r in rows.select("run_date").distinct().collect())
             if not touched:
                 return
-            rows.repartition("run_date").write.mode("append").partitionBy("run_date").parquet(raw_log)
-            judged = parsing.judge_landed(rows).repartition("run_date")
+            rows.hint("rebalance", F.col("run_date")).write.mode("append").partitionBy("run_date").parquet(raw_log)
+            judged = parsing.judge_landed(rows).hint("rebalance", F.col("run_date"))
             judged.write.mode("append").partitionBy("run_date").parquet(judged_log)
         finally:
             rows.unpersist()
@@ -112,11 +112,16 @@ def _observations(stream: DataFrame) -> DataFrame:
     )
 
 
+#: Seconds from 1970 to the year 10000.
+LATEST = 253_402_300_800
+
+
 def hourly_window_means_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """One-hour tumbling windows of observation time per city: count and mean temperature
-    of distinct observations, however late they land."""
+    of distinct observations, however late they land. A ``dt`` that is no time in seconds
+    before the year 10000 has no window."""
     obs = _observations(stream).select(*hist.HISTORY_COLUMNS).dropDuplicates(hist.HISTORY_COLUMNS)
-    windows = obs.groupBy("city", F.window(F.timestamp_seconds("dt"), "1 hour").alias("w")).agg(
+    windows = obs.groupBy("city", F.window(F.timestamp_seconds(F.when(F.abs("dt") < LATEST, F.col("dt"))), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("observations"), exact_avg("temp").alias("mean_temp")
     ).select(
         "city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "observations", "mean_temp"

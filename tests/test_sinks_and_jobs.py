@@ -65,14 +65,15 @@ def test_raw_zone_files_scan_recovers_names(spark, scratch):
     import os
 
     names = {"salt_&_stone+x_weather": payload(name="Salt"), "old sîtirgil_weather": payload(name="Old"),
-             "broken_weather": '{"name": "x", '}
+             "_lead_weather": payload(name="Lead"), "broken_weather": '{"name": "x", '}
     folder = os.path.join(scratch, "raw-data", "16-06-2024")
     os.makedirs(folder)
     for stem, body in names.items():
         with open(os.path.join(folder, stem + ".json"), "w", encoding="utf-8") as f:
             f.write(body)
-    valid, rejects = raw_zone.scan_raw_zone_files(spark, scratch)
-    assert {r.source_key for r in valid.collect()} == {"salt_&_stone+x_weather", "old sîtirgil_weather"}
+    keys = [f"raw-data/16-06-2024/{stem}.json" for stem in [*names, "never_landed_weather"]] + [None]
+    valid, rejects = raw_zone.scan_raw_zone_files(spark.createDataFrame([(k,) for k in keys], "object_key string"), scratch)
+    assert {r.source_key for r in valid.collect()} == {"salt_&_stone+x_weather", "old sîtirgil_weather", "_lead_weather"}
     assert [(r.source_key, r.reason) for r in rejects.collect()] == [("broken_weather", "not_json")]
     assert {r.run_date for r in valid.collect()} == {D1}
 
