@@ -73,7 +73,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), packed], names=["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), packed, batch.column(2)], names=["id", "shingles", "units"])
 
 
 def linked(sets: list[np.ndarray]) -> np.ndarray:
@@ -168,9 +168,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own")))).alias("other")
     dealt = cut_lineage(groups.join(sizes, "centre").withColumn("own", own).select("centre", "id", "own", other).select(
         "id", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("unit")), "units")
-    packed = texts.join(dealt.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-        _packed_sets, "id long, shingles binary")
-    links = packed.join(dealt, "id").select("unit", "id", "shingles").repartition("unit").sortWithinPartitions(
+    # A merge join at every size: texts are the larger side, and the other grows with them.
+    units = dealt.groupBy("id").agg(F.collect_set("unit").alias("units")).hint("merge")
+    packed = texts.join(units, "id").dropDuplicates(["id"]).select("id", "text", "units").mapInArrow(
+        _packed_sets, "id long, shingles binary, units array<long>")
+    links = packed.select(F.explode("units").alias("unit"), "id", "shingles").repartition("unit").sortWithinPartitions(
         "unit", "id").mapInArrow(_unit_links, "a long, b long")
     components = connected_components(links)
 
