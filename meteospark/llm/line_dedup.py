@@ -125,7 +125,8 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     counts = ["n_lines", "n_dropped"]
     joined = docs.select(
         F.struct(*[F.col(c) for c in docs.columns if c not in (text_col, *counts)]).alias("other"),
-        F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id")).join(dropped, "id", "left").select("other", "text", "drop")
+        F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id")).join(
+        dropped.hint("merge"), "id", "left").select("other", "text", "drop")
     schema = T.StructType([joined.schema["other"], T.StructField("text", T.StringType()),
                            *[T.StructField(c, T.LongType()) for c in counts]])
     out = joined.mapInArrow(rest, schema)
