@@ -123,7 +123,7 @@ def test_main_text(spark):
             (4, "http://h.example/4", bare("Just there")), (5, "http://other.example/", bare("Elsewhere")), (6, None, None), (7, "", "")]
     got = {r.page_id: (r.text, r.n_chars) for r in main_text.extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    want = {1: "A & B\nOne bold word here\nTwo é", 3: "Only here", 4: "Just there", 5: f"{advert}\nElsewhere", 6: "", 7: ""}
+    want = {1: "A & B\n\nOne bold word here\n\nTwo é", 3: "Only here", 4: "Just there", 5: f"{advert}\n\nElsewhere", 6: "", 7: ""}
     want[2] = want[1]
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
