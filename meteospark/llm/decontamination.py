@@ -32,6 +32,7 @@ MAX_EDITS = 0.2
 BLOCK_ITEMS = 5000
 
 _COIN = constants(21, WALKS * STEPS).reshape(WALKS, STEPS)
+_PAIR = constants(22, 2)
 _SAMPLES = [sorted({STEPS - 1, *np.argsort(constants(31 + w, STEPS - 1))[: SAMPLED - 1].tolist()}) for w in range(WALKS)]
 
 
@@ -72,6 +73,30 @@ class _Index:
         self.item, self.offset = item[where], where - first[item[where]]
         self.known = np.zeros(1 << 22, bool)
         self.known[self.keys >> np.uint64(42)] = True
+        self.sizes = counts
+        self.pairs = np.zeros(1 << 22, bool)
+        self.pairs[self._pair(item, value)] = True
+
+    @staticmethod
+    def _pair(item: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return ((word ^ (item.astype(np.uint64) + np.uint64(1)) * _PAIR[0]) * _PAIR[1] >> np.uint64(42)).astype(np.int64)
+
+    def windows(self, value: np.ndarray, counts: np.ndarray, max_edits: float) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Row, item and words of the proposed windows that hold enough words of their item: all
+        but the edited words of an item stand in a window that matches it."""
+        first = np.cumsum(counts) - counts
+        found = self.proposals(value, counts)
+        for part in np.array_split(found, len(found) // 10_000 + 1):
+            row, item, begin = part.T
+            allowed = (max_edits * self.sizes[item]).astype(np.int64)
+            low = np.maximum(0, begin - allowed)
+            size = np.maximum(0, np.minimum(counts[row], begin + self.sizes[item] + allowed) - low)
+            low = low + first[row]
+            end = np.cumsum(size)
+            word = value[np.repeat(low - end + size, size) + np.arange(size.sum())]
+            own = np.concatenate(([0], np.cumsum(self.pairs[self._pair(np.repeat(item, size), word)])))
+            for k in np.flatnonzero(own[end] - own[end - size] >= self.sizes[item] - allowed):
+                yield int(row[k]), int(item[k]), value[low[k] : low[k] + size[k]]
 
     def proposals(self, value: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Distinct (row, item, begin of the window in the row's words)."""
@@ -125,14 +150,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                 best: dict[tuple[int, int], int] = {}
                 for a, b in pieces(offsets):
                     value, counts = words(data, offsets[a : b + 1])
-                    first = np.cumsum(counts) - counts
-                    for row, item, begin in index.proposals(value, counts).tolist():
+                    for row, item, text in index.windows(value, counts, max_edits):
                         whole = index.items[item]
                         allowed = int(max_edits * len(whole))
                         if best.get((a + row, item), allowed + 1) == 0:
                             continue
-                        low = first[row] + max(0, begin - allowed)
-                        text = value[low : first[row] + min(counts[row], begin + len(whole) + allowed)]
                         if np.isin(whole, text).sum() >= len(whole) - allowed and (n := edits(whole, text)) <= allowed:
                             best[a + row, item] = min(n, best.get((a + row, item), n))
                 at = pa.array([row for row, _ in best], pa.int64())
