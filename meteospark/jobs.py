@@ -333,7 +333,7 @@ def write_report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _published_summary(spark: SparkSession, root: str) -> DataFrame:
-    return daily_job.read_published(spark, root, daily_job.SUMMARY, daily_job.SUMMARY_SCHEMA).select(
+    return daily_job.read_published(spark, root, daily_job.SUMMARY).select(
         *summary.SUMMARY_COLUMNS
     )
 

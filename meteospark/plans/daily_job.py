@@ -1,18 +1,18 @@
 """The daily job: landed raw responses in, published tables, texts and reports out.
 
-Layout under an output root::
-
-    rejects/run_date=.../                quarantined payloads with reasons (Parquet)
-    processed/daily_forecast/run_date=.../  display table (Parquet)
-    summaries/table/run_date=.../        daily summary (Parquet)
-    summaries/text/run_date=.../         summary text (UTF-8 text)
-    summaries/html/run_date=.../         HTML report pages, one file each
-    _commits/                            one marker row per fully published run date
-
-Publishing a set of run dates replaces exactly those partitions of every output (dynamic
-partition overwrite) and then appends their commit markers. Readers of the published
-tables see only committed run dates, so a date's outputs appear all at once or not at all;
-a stopped attempt leaves only uncommitted partitions, which the next attempt overwrites.
+Every attempt writes its outputs into partitions of its own, under an output root::
+
+    rejects/attempt=.../run_date=.../                   quarantined payloads with reasons (Parquet)
+    processed/daily_forecast/attempt=.../run_date=.../  display table (Parquet)
+    summaries/table/attempt=.../run_date=.../           daily summary (Parquet)
+    summaries/text/attempt=.../run_date=.../            summary text (UTF-8 text)
+    summaries/html/attempt=.../run_date=.../            HTML report pages, one file each
+    _commits/                                           which attempt holds for a run date
+
+A marker written after all outputs of a run date names the attempt that holds for it from then
+on. So readers switch all outputs of a date at once, an attempt that stops half-way changes
+nothing, and an output without rows for a date reads as empty, whatever earlier attempts wrote.
+Partitions of replaced attempts are kept; one job publishes to a root at a time.
 """
 
 from __future__ import annotations
@@ -39,7 +39,14 @@ SUMMARY_SCHEMA = (
     "run_date date, hottest_city string, coldest_city string, most_humid_city string, "
     "cloudiest_city string, avg_temp double, avg_humidity double"
 )
-COMMIT_SCHEMA = "run_date date, attempt string"
+COMMIT_SCHEMA = "run_date date, attempt string, number long"
+SCHEMAS = {
+    REJECTS: "run_date date, source_key string, http_status int, reason string, payload string",
+    DISPLAY: "run_date date, source_key string, seq long, city string, date date, temp string, feels_like string, "
+             "temp_range string, humidity string, clouds string",
+    SUMMARY: SUMMARY_SCHEMA,
+}
+PARTITIONS = ["attempt", "run_date"]
 
 
 @dataclass(frozen=True)
@@ -59,25 +66,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def committed_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Run dates whose outputs are fully published."""
+def _commits(spark: SparkSession, root: str) -> DataFrame:
     path = Outputs(root).path(COMMITS)
     if not _exists(spark, path):
-        return spark.createDataFrame([], COMMIT_SCHEMA).select("run_date")
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path).select("run_date").distinct()
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
 
-def read_published(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
-    """A published dataset restricted to committed run dates."""
-    out = Outputs(root)
-    if name == HTML:
-        data = partitioned.read_texts(spark, out.path(name))
-        data = data.select("run_date", report.page_of(F.col("content")).alias("page"), "content")
-    elif name == TEXT:
-        data = partitioned.read_texts(spark, out.path(name))
+def committed_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Run dates whose outputs are fully published, each with the ``attempt`` that holds."""
+    return _commits(spark, root).groupBy("run_date").agg(F.max_by("attempt", "number").alias("attempt"))
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published dataset: for every committed run date the rows of the attempt that holds."""
+    path = Outputs(root).path(name)
+    if name in SCHEMAS:
+        if not _exists(spark, path):
+            return spark.createDataFrame([], SCHEMAS[name])
+        data = partitioned.read_parquet(spark, path, f"attempt string, {SCHEMAS[name]}")
     else:
-        data = partitioned.read_parquet(spark, out.path(name), schema)
-    return data.join(committed_dates(spark, root), "run_date", "left_semi")
+        data = partitioned.read_texts(spark, path, PARTITIONS)
+        if name == HTML:
+            data = data.select(*PARTITIONS, report.page_of(F.col("content")).alias("page"), "content")
+    return data.join(committed_dates(spark, root), PARTITIONS, "left_semi").drop("attempt")
 
 
 def build_outputs(raw: DataFrame) -> dict[str, DataFrame]:
@@ -102,26 +114,33 @@ def outputs_from_judged(stored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish(outputs: dict[str, DataFrame], root: str) -> None:
-    """Write every output (replacing only the run dates present), then the commit markers
-    of the run dates written."""
-    out = Outputs(root)
-    partitioned.write_parquet(outputs[REJECTS], out.path(REJECTS))
-    partitioned.write_parquet(outputs[DISPLAY], out.path(DISPLAY))
-    partitioned.write_parquet(outputs[SUMMARY], out.path(SUMMARY))
-    partitioned.write_texts(outputs[TEXT], out.path(TEXT), "text")
-    partitioned.write_texts(outputs[HTML], out.path(HTML), "html")
+def new_attempt() -> str:
+    return f"run-{uuid.uuid4().hex}"
 
 
-def _commit(spark: SparkSession, root: str, dates: list[dt.date], attempt: str) -> None:
-    rows = [(d, attempt) for d in dates]
+def publish(outputs: dict[str, DataFrame], root: str, attempt: str) -> None:
+    """Write every output as partitions of ``attempt``; readers see them once committed."""
+    out = Outputs(root)
+    for name, rows in outputs.items():
+        rows = rows.withColumn("attempt", F.lit(attempt))
+        if name in SCHEMAS:
+            partitioned.write_parquet(rows, out.path(name), PARTITIONS)
+        else:
+            partitioned.write_texts(rows, out.path(name), "html" if name == HTML else "text", PARTITIONS)
+
+
+def commit(spark: SparkSession, root: str, dates: list[dt.date], attempt: str) -> None:
+    """From now on ``attempt`` holds for ``dates``."""
+    number = (_commits(spark, root).agg(F.max("number")).first()[0] or 0) + 1
+    rows = [(d, attempt, number) for d in dates]
     spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(Outputs(root).path(COMMITS))
 
 
 def publish_judged(stored: DataFrame, root: str, dates: list[dt.date]) -> None:
     """Publish and commit ``dates`` from their judged latest rows."""
-    publish(outputs_from_judged(stored), root)
-    _commit(stored.sparkSession, root, sorted(set(dates)), uuid.uuid4().hex)
+    attempt = new_attempt()
+    publish(outputs_from_judged(stored), root, attempt)
+    commit(stored.sparkSession, root, sorted(set(dates)), attempt)
 
 
 def run_dates_of(raw: DataFrame) -> list[dt.date]:
@@ -157,14 +176,14 @@ def run_daily_job(
     if resume and _exists(spark, Outputs(root).path(COMMITS)):
         done = {r.run_date for r in committed_dates(spark, root).collect()}
         pending = [d for d in pending if d not in done]
-    attempt = uuid.uuid4().hex
+    attempt = new_attempt()
     written: list[dt.date] = []
     step = days_per_batch or max(len(pending), 1)
     for start in range(0, len(pending), step):
         batch = pending[start:start + step]
         batch_raw = raw.where(F.col("run_date").isin(batch))
-        publish(build_outputs(batch_raw), root)
-        _commit(spark, root, batch, attempt)
+        publish(build_outputs(batch_raw), root, attempt)
+        commit(spark, root, batch, attempt)
         written.extend(batch)
         if after_batch is not None:
             after_batch(batch)

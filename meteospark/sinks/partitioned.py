@@ -59,6 +59,8 @@ def read_texts(spark: SparkSession, path: str, partition_cols: list[str] | None
     written (a folder written by one task holds one file per partition)."""
     cols = partition_cols or [PARTITION]
     df = spark.read.option("basePath", path).text(path, wholetext=True)
+    if not set(cols) <= set(df.columns):  # nothing written yet
+        return spark.createDataFrame([], ", ".join(f"{c} {'date' if c == PARTITION else 'string'}" for c in [*cols, "content"]))
     return df.select(*[F.col(c) for c in cols], F.col("value").alias("content"))
 
 

@@ -75,7 +75,7 @@ def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, availabl
 
 
 def read_published_summary(spark: SparkSession, root: str) -> DataFrame:
-    return daily_job.read_published(spark, root, daily_job.SUMMARY, daily_job.SUMMARY_SCHEMA)
+    return daily_job.read_published(spark, root, daily_job.SUMMARY)
 
 
 # ---- keyed results kept by upsert -------------------------------------------------------

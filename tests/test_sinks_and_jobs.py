@@ -92,7 +92,7 @@ def expected_summary(spark, raw001):
 
 
 def _published(spark, root):
-    return daily_job.read_published(spark, root, daily_job.SUMMARY, daily_job.SUMMARY_SCHEMA)
+    return daily_job.read_published(spark, root, daily_job.SUMMARY)
 
 
 def test_daily_job_publishes_every_output(spark, raw001, expected_summary, scratch):
@@ -129,10 +129,55 @@ def test_resume_after_stop_equals_one_run(spark, raw001, expected_summary, scrat
 def test_uncommitted_dates_stay_invisible(spark, raw001, scratch):
     root = f"{scratch}/uncommitted"
     outputs = daily_job.build_outputs(raw001.where(F.col("run_date") == dt.date(2025, 1, 5)))
-    daily_job.publish(outputs, root)
+    daily_job.publish(outputs, root, daily_job.new_attempt())
     assert _published(spark, root).count() == 0
 
 
+def _everything(spark, root):
+    """The published rows of each output."""
+    return {name: sorted(map(str, daily_job.read_published(spark, root, name).collect()))
+            for name in (daily_job.REJECTS, daily_job.DISPLAY, daily_job.SUMMARY, daily_job.TEXT, daily_job.HTML)}
+
+
+def _day(spark, *bodies):
+    return raw_rows(spark, [dict(run_date=D1, requested_city=f"City {i}", payload=b) for i, b in enumerate(bodies)])
+
+
+def test_a_rewrite_leaves_no_old_rows(spark, scratch):
+    good, bad = payload(name="Salt"), "not a document"
+    daily_job.run_daily_job(_day(spark, bad), scratch)
+    rejected = _everything(spark, scratch)
+    assert {name: len(rows) for name, rows in rejected.items()} == {
+        daily_job.REJECTS: 1, daily_job.DISPLAY: 0, daily_job.SUMMARY: 0, daily_job.TEXT: 0, daily_job.HTML: 0}
+    daily_job.run_daily_job(_day(spark, good), scratch, resume=False)
+    assert {name: len(rows) for name, rows in _everything(spark, scratch).items()} == {
+        daily_job.REJECTS: 0, daily_job.DISPLAY: 1, daily_job.SUMMARY: 1, daily_job.TEXT: 1, daily_job.HTML: 1}
+    daily_job.run_daily_job(_day(spark, bad), scratch, resume=False)
+    assert _everything(spark, scratch) == rejected
+
+
+def test_a_stopped_rewrite_changes_nothing(spark, scratch, monkeypatch):
+    daily_job.run_daily_job(_day(spark, payload(name="Old")), scratch)
+    old = _everything(spark, scratch)
+    write = daily_job.partitioned.write_texts
+
+    def stop(rows, path, *rest):
+        if path.endswith(daily_job.HTML):
+            raise _Stop()
+        write(rows, path, *rest)
+
+    monkeypatch.setattr(daily_job.partitioned, "write_texts", stop)
+    new = _day(spark, payload(name="New"))
+    with pytest.raises(_Stop):
+        daily_job.run_daily_job(new, scratch, resume=False)
+    monkeypatch.undo()
+    assert _everything(spark, scratch) == old
+    daily_job.run_daily_job(new, scratch, resume=False)
+    renewed = _everything(spark, scratch)
+    assert all("Old" not in row for rows in renewed.values() for row in rows)
+    assert "New" in renewed[daily_job.TEXT][0] and "New" in renewed[daily_job.HTML][0]
+
+
 def test_range_run_leaves_other_dates(spark, raw001, expected_summary, scratch):
     root = f"{scratch}/range"
     daily_job.run_daily_job(raw001, root)
