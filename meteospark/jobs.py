@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meteospark.operators import (
     aliases,
     climate,
+    coverage,
     health,
     history,
     landing,
@@ -30,7 +31,7 @@ from meteospark import session
 from meteospark.plans import daily_job, incremental, upsert
 from meteospark.sinks import partitioned
 from meteospark.sources import raw_zone
-from meteospark.sources.tables import read_table
+from meteospark.sources.tables import read_table, table_path
 
 # Base address used when request URLs are built without a configured service.
 DEFAULT_BASE_URL = "https://weather.example"
@@ -225,6 +226,13 @@ def watchlist_not_found_entries(spark: SparkSession, tables_dir: str) -> DataFra
     return health.watchlist_not_found_entries(read_table(spark, tables_dir, "watch_cities"), raw_responses(spark, tables_dir))
 
 
+def watchlist_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date, how much of the watch list was active and how much of that was observed."""
+    return coverage.watchlist_daily_coverage(
+        read_table(spark, tables_dir, "watch_cities"), spark.read.parquet(table_path(tables_dir, "watch_changes")),
+        raw_responses(spark, tables_dir), parse_payloads(spark, tables_dir))
+
+
 def request_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.request_urls(read_table(spark, tables_dir, "watch_cities"), DEFAULT_BASE_URL)
 

@@ -19,6 +19,11 @@ ALL_VALUE = "all"
 ALL_LABEL = "All cities"
 DISPLAY_HEADERS = ["city", "date", "temp", "feels_like", "temp_range", "humidity", "clouds"]
 PAGE_SIZE = 1000
+# Shows the rows of the chosen city (the first cell), or all.
+FILTER_ROWS = (
+    "for (const row of document.querySelectorAll('tbody tr')) "
+    f"row.hidden = this.value.toLowerCase() !== '{ALL_VALUE}' && row.cells[0].textContent.toLowerCase() !== this.value.toLowerCase()"
+)
 # Each page names its number in a meta tag, so a stored page identifies itself.
 PAGE_PATTERN = r'<meta name="page" content="([0-9]+)">'
 
@@ -117,7 +122,7 @@ def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE
         F.lit('"><title>Weather Dashboard</title></head><body>\n'),
         F.lit("<h1>Daily Weather Dashboard</h1>\n<h2>Date: "), F.date_format("run_date", "dd-MM-yyyy"),
         F.lit("</h2>\n<pre>"), F.coalesce(html_escape("text"), F.lit("")), F.lit("</pre>\n<hr>\n"),
-        F.lit(f'<select id="city-dropdown"><option value=\'{ALL_VALUE}\'>{ALL_LABEL}</option>'), options,
+        F.lit(f'<select id="city-dropdown" onchange="{FILTER_ROWS}"><option value=\'{ALL_VALUE}\'>{ALL_LABEL}</option>'), options,
         F.lit("</select>\n<div class='city-table'><h3>Daily forecast</h3>\n<table><thead><tr>"),
         F.lit(headers), F.lit("</tr></thead><tbody>\n"), body,
         F.lit("\n</tbody></table></div></body></html>\n"),

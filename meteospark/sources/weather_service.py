@@ -102,11 +102,11 @@ def fetch_current_conditions(
 
 
 def land(fetched: DataFrame, landed_path: str) -> DataFrame:
-    """Land fetched rows once (replacing the run date's partition) and return the landed
-    copy, stamped with the landing time."""
+    """Land fetched rows once, stamped with the landing time, and return all landed rows. A run
+    replaces only what it landed itself before; other runs of the same date stay."""
     stamped = fetched.withColumn("landed_at", F.current_timestamp())
     (
         stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date").parquet(landed_path)
+        .partitionBy("run_date", "run_id").parquet(landed_path)
     )
-    return fetched.sparkSession.read.parquet(landed_path)
+    return fetched.sparkSession.read.schema(stamped.schema).parquet(landed_path)
