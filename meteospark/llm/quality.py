@@ -9,6 +9,7 @@ Since the output is linear in the mean, scoring needs one number per hash bucket
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -86,10 +87,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("length(text) > 0").join(
         F.broadcast(known), "id")
     table = rows.select("text", "label", "id").mapInArrow(
-        _bags, "buckets array<int>, counts array<int>, label long").toPandas()
-    bags = [(np.asarray(b), (np.asarray(c) / np.sum(c)).astype(np.float32)) for b, c in zip(table.buckets, table.counts)]
-    order = sorted(range(len(bags)), key=lambda k: (len(bags[k][0]), bags[k][0][:8].tolist(), table.label[k]))
-    return fit([bags[k] for k in order], table.label.to_numpy()[order])
+        _bags, "buckets array<int>, counts array<int>, label long").toArrow()
+    lists = [table[c].combine_chunks() for c in ("buckets", "counts")]
+    buckets, counts = ([a.values.to_numpy()[i:j] for i, j in pairwise(a.offsets.to_pylist())] for a in lists)
+    bags = [(b, (c / c.sum()).astype(np.float32)) for b, c in zip(buckets, counts)]
+    label = table["label"].to_numpy()
+    order = sorted(range(len(bags)), key=lambda k: (len(bags[k][0]), bags[k][0][:8].tolist(), label[k]))
+    return fit([bags[k] for k in order], label[order])
 
 
 def score(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
