@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.session import cut_lineage, release
+from meteospark.session import cut_lineage
 
 MARK = re.compile(r"^(?:[ \t]*>)+[ \t]?")
 #: A line such as "On Monday Ana wrote:" above a quotation.
@@ -63,6 +64,10 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(held, kind)], names=["id", "sent", "text", "passages"])
 
 
+def _settled(rounds: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [r.where("not moving") for r in rounds])
+
+
 def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: str = "sent_at", text_col: str = "text") -> DataFrame:
     """``(id_col, parent_id, thread_id, turn, text)`` for every message, ordered by thread and turn.
 
@@ -83,16 +88,16 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
     quoted = rows.where("level = 1").join(said, ["passage", "answers"]).where("origin.sent < sent")
     parents = quoted.groupBy("id").agg(F.max("origin")["id"].alias("parent"))
 
-    chain = cut_lineage(parsed.select("id").join(parents, "id", "left").select(
-        "id", "parent", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("turn")), "chains")
-    while True:
-        above = chain.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"))
-        longer = cut_lineage(chain.join(above, "top").select(
-            "id", "parent", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), (F.col("more") > 0).alias("moved")), "chains")
-        release(chain)
-        chain = longer
-        if chain.where("moved").isEmpty():
-            break
+    # Each round doubles the way that unsettled messages look up the chain; those at its start stay as they are.
+    rounds = [cut_lineage(parsed.select("id").join(parents, "id", "left").select(
+        "id", "parent", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("turn"),
+        F.col("parent").isNotNull().alias("moving")), "chains")]
+    while not (moving := rounds[-1].where("moving")).isEmpty():
+        above = _settled(rounds).union(moving).select(
+            F.col("id").alias("top"), F.col("top").alias("higher"), F.col("turn").alias("more"), F.col("moving").alias("on"))
+        rounds.append(cut_lineage(moving.join(above, "top").select(
+            "id", "parent", F.col("higher").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), F.col("on").alias("moving")), "chains"))
+    chain = _settled(rounds).drop("moving")
     return parsed.select("id", "text").join(chain, "id").select(
         F.col("id").alias(id_col), F.col("parent").alias("parent_id"), F.col("top").alias("thread_id"), "turn", "text").orderBy(
         "thread_id", "turn", id_col)

@@ -90,6 +90,16 @@ def test_replies_find_the_messages_they_quote(spark):
                    5: (3, 1, 2, "To the other"), 6: (None, 6, 0, "Alone"), 7: (None, 7, 0, ""), 8: (None, 8, 0, "")}
 
 
+def test_long_threads_keep_their_turns(spark):
+    # Made-up messages: a thread of 70 replies beside one of two.
+    said = [f"Message number {k}" for k in range(70)]
+    rows = [(k, k, (f">> {said[k - 2]}\n" if k > 1 else "") + (f"> {said[k - 1]}\n" if k else "") + said[k]) for k in range(70)]
+    rows += [(100, 100, "Another start"), (101, 101, "> Another start\nIts answer")]
+    got = {r.message_id: (r.parent_id, r.thread_id, r.turn) for r in quotations.link_quotations(
+        spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()}
+    assert got == {k: (k - 1 if k else None, 0, k) for k in range(70)} | {100: (None, 100, 0), 101: (100, 100, 1)}
+
+
 def test_mix_meets_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK", 10)
     rows = [(i, RNG.choice(["a", "b", "b", "b", "b", None, "É"]), prose(RNG.randint(1, 40))) for i in range(300)] + [(300, "a", None), (301, "z", "")]
