@@ -340,7 +340,7 @@ def write_report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("run_date", report.page_of(F.col("content")).alias("page"), "content")
 
 
-def _published_summary(spark: SparkSession, root: str) -> DataFrame:
+def published_summary(spark: SparkSession, root: str) -> DataFrame:
     return daily_job.read_published(spark, root, daily_job.SUMMARY).select(
         *summary.SUMMARY_COLUMNS
     )
@@ -350,7 +350,7 @@ def daily_weather_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole daily job over every run date; returns the published summary."""
     root = _out(spark, "daily-run")
     daily_job.run_daily_job(raw_responses(spark, tables_dir), root)
-    return _published_summary(spark, root)
+    return published_summary(spark, root)
 
 
 # The backfill window rehearsed by ``process_run_date_range``.
@@ -366,7 +366,7 @@ def process_run_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_responses(spark, tables_dir)
     daily_job.run_daily_job(raw.where(F.col("run_date") < F.lit(BACKFILL_FROM)), root)
     daily_job.run_daily_job(raw, root, BACKFILL_FROM, BACKFILL_TO, resume=False)
-    return _published_summary(spark, root).where(F.col("run_date").between(BACKFILL_FROM, BACKFILL_TO))
+    return published_summary(spark, root).where(F.col("run_date").between(BACKFILL_FROM, BACKFILL_TO))
 
 
 class _Interrupted(Exception):
@@ -388,7 +388,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     except _Interrupted:
         pass
     daily_job.run_daily_job(raw, root, days_per_batch=20)
-    return _published_summary(spark, root)
+    return published_summary(spark, root)
 
 
 def incremental_landing_refresh(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
@@ -401,7 +401,7 @@ def incremental_landing_refresh(spark: SparkSession, tables_dir: str, batches: i
         step = (span.hi - span.lo) / batches
         for i in range(1, batches + 1):
             incremental.refresh_landed(raw, root, span.hi if i == batches else span.lo + step * i)
-    return _published_summary(spark, root)
+    return published_summary(spark, root)
 
 
 def merge_observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,6 +438,10 @@ def alias_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aliases.alias_components(_flat(spark, tables_dir))
 
 
+def city_alias_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aliases.city_alias_resolution(raw_responses(spark, tables_dir), _flat(spark, tables_dir))
+
+
 def climate_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.climate_clusters(climate.monthly_city_climate(_history(spark, tables_dir)))
 

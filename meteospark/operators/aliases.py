@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.operators.graph import connected_components
+from meteospark.operators.landing import with_source_key
 
 
 def alias_components(flat: DataFrame) -> DataFrame:
@@ -26,3 +27,16 @@ def alias_components(flat: DataFrame) -> DataFrame:
     return nodes.where("node.side = 0").join(sizes, "component").select(
         F.col("node.name").alias("source_key"), F.col("component.name").alias("component"),
         "keys_in_component", "cities_in_component")
+
+
+def city_alias_resolution(raw: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per spelling of a requested city its source key, alias component and place: the city name
+    that most observations of the component carry (ties: the smallest name). Spellings that
+    never gave an observation have neither component nor place."""
+    components = alias_components(flat).select("source_key", "component")
+    votes = flat.groupBy("source_key", "city").agg(F.count("*").alias("n")).join(components, "source_key").groupBy(
+        "component", "city").agg(F.sum("n").alias("n"))
+    places = votes.groupBy("component").agg(F.min(F.struct(F.negate("n").alias("order"), "city"))["city"].alias("place"))
+    spellings = with_source_key(raw.select("requested_city").distinct())
+    return spellings.join(components.join(places, "component"), "source_key", "left").select(
+        "requested_city", "source_key", "component", "place")

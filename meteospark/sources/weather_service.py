@@ -21,7 +21,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.text import dated_folder, request_url, source_key
@@ -64,6 +64,25 @@ class HttpTransport:
         return None, None, error
 
 
+def city_requests(cities: DataFrame, base_url: str, run_id: int, run_dates: list[dt.date]) -> DataFrame:
+    """One row per run date and active watch-list city, with the URL to ask. ``seq`` follows the
+    order of the list: where entries share a number, their ids decide."""
+    same = Window.partitionBy("seq")
+    listed = cities.where("active").select(
+        "seq", "requested_city", (F.row_number().over(same.orderBy("city_id")) - 1).alias("place"))
+    most = listed.agg(F.max("place")).first()[0] or 0
+    return listed.select(
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.explode(F.array(*[F.lit(d) for d in run_dates]).cast("array<date>")).alias("run_date"),
+        (F.col("seq") * (most + 1) + F.col("place")).alias("seq"),
+        "requested_city",
+    ).select(
+        "*",
+        dated_folder("raw-data", "run_date", F.concat(source_key("requested_city"), F.lit(".json"))).alias("object_key"),
+        request_url(base_url, "requested_city").alias("url"),
+    )
+
+
 def fetch_current_conditions(
     cities: DataFrame,
     base_url: str,
@@ -73,14 +92,7 @@ def fetch_current_conditions(
     partitions: int = 8,
 ) -> DataFrame:
     """One row per active watch-list city with the service's response."""
-    requests = cities.where(F.col("active")).select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(run_date).cast("date").alias("run_date"),
-        F.col("seq"),
-        F.col("requested_city"),
-        dated_folder("raw-data", F.lit(run_date), F.concat(source_key("requested_city"), F.lit(".json"))).alias("object_key"),
-        request_url(base_url, "requested_city").alias("url"),
-    ).repartition(partitions, "seq")
+    requests = city_requests(cities, base_url, run_id, [run_date]).repartition(partitions, "seq")
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
