@@ -41,9 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with the words ``taken`` of each (repeats counted) and
-    their place in the order of the mix (``finish``)."""
-    mixed = mixing.mix(docs).where("taken > 0").select("doc_id", "taken", "finish")
-    return docs.join(mixed.hint("merge"), "doc_id")
+    their place in the order of the mix (``finish``). Ids may repeat or be missing, so rows are
+    numbered once, and the numbers are written before both sides of the join read them."""
+    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+    mixed = mixing.mix(rows, row_key="row_key").where("taken > 0").select("row_key", "taken", "finish")
+    return rows.join(mixed.hint("merge"), "row_key").select(*docs.columns, "taken", "finish")
 
 
 STAGES = [

@@ -46,7 +46,7 @@ def targets(sources: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
 
 
 def mix(docs: DataFrame, weight: Column | None = None, id_col: str = "doc_id", source_col: str = "source",
-        text_col: str = "text", seed: int = 0) -> DataFrame:
+        text_col: str = "text", seed: int = 0, row_key: str | None = None) -> DataFrame:
     """Per row of ``docs``, in the order of the mix: ``id_col``, ``size`` (words), ``source_size``,
     ``target`` (of its source), ``taken`` (words the mix takes of it, repeats counted) and
     ``finish`` (virtual time of its first end).
@@ -55,11 +55,13 @@ def mix(docs: DataFrame, weight: Column | None = None, id_col: str = "doc_id", s
     by default ranks weigh 1, 2, 3, repeating. A null source is a source of its own. Null and
     empty texts have size 0 and are never taken. The document that the cut meets is taken in
     part, so a source gives its target to the word. The order is a seeded hash of the id, so
-    reruns agree; rows that repeat an id are documents of their own.
+    reruns agree; rows that repeat an id are documents of their own. ``row_key`` names a column of
+    unique values that tells such rows apart; it is returned too.
     """
+    key = [row_key] if row_key else []
     weight = F.col("rank") % 3 + 1 if weight is None else weight
     sizes = cut_lineage(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"))
+        F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"), *key)
         .withColumn("place", F.xxhash64(F.lit(seed), "id")), "sizes")
     blocks = F.lit(max(1, sizes.count() // BLOCK))
     sizes = sizes.withColumn("block", F.floor((F.col("place") / 2.0**64 + 0.5) * blocks))
@@ -73,7 +75,7 @@ def mix(docs: DataFrame, weight: Column | None = None, id_col: str = "doc_id", s
         plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
         F.col("source").alias("s"), F.col("block").alias("b"), "start", "source_size", "target")
 
-    queue = Window.partitionBy("source", "block").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
+    queue = Window.partitionBy("source", "block").orderBy("place", "id", *key).rowsBetween(Window.unboundedPreceding, 0)
     served = sizes.withColumn("within", F.sum("size").over(queue)).join(
         starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).withColumn(
         "begin", F.col("start") + F.col("within") - F.col("size"))
@@ -82,4 +84,4 @@ def mix(docs: DataFrame, weight: Column | None = None, id_col: str = "doc_id", s
               for n in range(MOST_REPEATS)]
     return served.select(
         F.col("id").alias(id_col), "size", "source_size", "target", sum(rounds[1:], rounds[0]).alias("taken"),
-        F.try_divide(F.col("begin") + F.col("size"), F.col("target")).alias("finish")).orderBy("finish", id_col)
+        F.try_divide(F.col("begin") + F.col("size"), F.col("target")).alias("finish"), *key).orderBy("finish", id_col, *key)
