@@ -5,6 +5,8 @@ Each message is parsed into passages with their quote levels. A passage is known
 of its normalised text together with the passage that it answers, which tells apart equal
 short texts in different conversations. Quoted passages are joined by that hash to the message
 that first said them; parents give the threads, and the quotes are dropped from the texts.
+Replies also cut what they quote: for these the passage alone, its paragraphs and its lines have
+hashes too, which count where they point to one passage only.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ MARK = re.compile(r"^(?:[ \t]*>)+[ \t]?")
 #: A line such as "On Monday Ana wrote:" above a quotation.
 LEAD = re.compile(r"^[^>\n]{0,200}\b(wrote|schrieb|a écrit|escribió) ?:[ \t]*$")
 
+PARAGRAPH = re.compile(r"\n\s*\n")
+
 
 def passages(text: str | None) -> list[tuple[int, str]]:
     """Runs of lines of one quote level, as (level, text without marks), in order. Lines that
@@ -45,23 +49,35 @@ def _key(text: str) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(text.lower().split())) - (1 << 63)
 
 
+def _parts(passage: str) -> dict[int, int]:
+    """The keys of a passage's lines (rank 0), of its paragraphs (1) and of itself (2). Lines and
+    paragraphs without a letter or digit, such as rulers and dots for what was cut, have none."""
+    parts: dict[int, int] = {}
+    for rank, found in enumerate((passage.split("\n"), PARAGRAPH.split(passage))):
+        parts |= {_key(part): rank for part in found if any(map(str.isalnum, part))}
+    return parts | {_key(passage): 2}
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per message its own text and its passages of level 0 and 1, each with the key of the
-    passage one level deeper that stands before it (0 if none does)."""
+    """Per message its own text and the keys of its passages of level 0 and 1 and of their parts.
+    The key of rank 3, ``whole``, covers the passage and the one a level deeper that stands before it."""
     for batch in batches:
         texts, held = [], []
         for text in batch.column(2).to_pylist():
             found, last, rows = passages(text), {}, []
-            for level, passage in found:
+            for number, (level, passage) in enumerate(found):
                 last = {k: v for k, v in last.items() if k > level}
                 last[level] = _key(passage)
                 if level <= 1:
-                    rows.append({"level": level, "passage": last[level], "answers": last.get(level + 1, 0)})
+                    whole = _key(f"{last[level]} {last.get(level + 1, 0)}")
+                    rows += [{"level": level, "number": number, "part": part, "rank": rank, "whole": whole}
+                             for part, rank in [*_parts(passage).items(), (whole, 3)]]
             texts.append("\n".join(passage for level, passage in found if level == 0))
             held.append(rows)
-        kind = pa.list_(pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("answers", pa.int64())]))
+        kind = pa.list_(pa.struct([
+            ("level", pa.int32()), ("number", pa.int32()), ("part", pa.int64()), ("rank", pa.int32()), ("whole", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(held, kind)], names=["id", "sent", "text", "passages"])
+            [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(held, kind)], names=["id", "sent", "text", "parts"])
 
 
 def _settled(rounds: list[DataFrame]) -> DataFrame:
@@ -74,7 +90,9 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
     ``parent_id`` is the latest earlier message that a message quotes, ``thread_id`` the message at
     the start of the chain and ``turn`` the number of messages before it in the chain; ``text``
     lacks the quotes. Messages that quote nothing known start a thread. Where several messages
-    say and answer the same, the first of them is the parent. Ids are integers and unique;
+    say and answer the same, the first of them is the parent. A quotation may lack what the original
+    itself quoted, or hold only whole lines of it; words that stand in several different passages
+    then tell nothing. Ids are integers and unique;
     rows that repeat an id count as one message, and rows without an id or time are left out.
     Empty and null texts are kept as empty texts.
     """
@@ -82,11 +100,14 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", sent_col: s
         F.col(id_col).cast("long").alias("id"), F.col(sent_col).cast("double").alias("sent"), F.col(text_col).alias("text")).where(
         "id is not null and sent is not null").dropDuplicates(["id"])
     parsed = cut_lineage(own.mapInArrow(
-        _parsed, "id long, sent double, text string, passages array<struct<level int, passage long, answers long>>"), "messages")
-    rows = parsed.select("id", "sent", F.inline("passages"))
-    said = rows.where("level = 0").groupBy("passage", "answers").agg(F.min(F.struct("sent", "id")).alias("origin"))
-    quoted = rows.where("level = 1").join(said, ["passage", "answers"]).where("origin.sent < sent")
-    parents = quoted.groupBy("id").agg(F.max("origin")["id"].alias("parent"))
+        _parsed, "id long, sent double, text string, parts array<struct<level int, number int, part long, rank int, whole long>>"), "messages")
+    rows = parsed.select("id", "sent", F.inline("parts"))
+    said = rows.where("level = 0").groupBy("part").agg(
+        F.min(F.struct("sent", "id")).alias("origin"), F.min("whole").alias("low"), F.max("whole").alias("high"),
+        F.min("id").alias("first"), F.max("id").alias("last")).where("low = high or first = last").select("part", "origin")
+    quoted = rows.where("level = 1").join(said, "part").where("origin.sent < sent")
+    best = quoted.groupBy("id", "number").agg(F.max(F.struct("rank", "origin"))["origin"].alias("origin"))
+    parents = best.groupBy("id").agg(F.max("origin")["id"].alias("parent"))
 
     # Each round doubles the way that unsettled messages look up the chain; those at its start stay as they are.
     rounds = [cut_lineage(parsed.select("id").join(parents, "id", "left").select(

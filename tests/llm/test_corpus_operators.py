@@ -90,6 +90,18 @@ def test_replies_find_the_messages_they_quote(spark):
                    5: (3, 1, 2, "To the other"), 6: (None, 6, 0, "Alone"), 7: (None, 7, 0, ""), 8: (None, 8, 0, "")}
 
 
+def test_replies_that_cut_their_quotes_find_the_message(spark):
+    # Made-up messages; "Yes" answers two different questions, so alone it points to neither.
+    rows = [(1, 1, "Dear all\nShall we meet?\n\nWho brings\nthe cake?"), (2, 2, "> Dear all\n> Shall we meet?\nOn Monday"),
+            (3, 3, "> Shall we meet?\nGladly\n> Who brings\n> the cake?\nI do"), (4, 4, "> Who brings the\n> cake?\nNot me"),
+            (5, 5, "> On Monday\nToo early"), (6, 6, "> [...]\n> I do\nThanks"), (7, 7, "Dear all\nOther news"),
+            (8, 8, "> Dear all\n> never said\nAlone"), (9, 9, "> > On Monday\n> Too early\nYes"), (10, 10, "> > I do\n> Thanks\nYes"),
+            (11, 11, "> Yes\nWhich?"), (12, 12, "> > Thanks\n> Yes\nFine")]
+    got = {r.message_id: r.parent_id for r in quotations.link_quotations(
+        spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: 1, 4: 1, 5: 2, 6: 3, 7: None, 8: None, 9: 5, 10: 6, 11: None, 12: 10}
+
+
 def test_long_threads_keep_their_turns(spark):
     # Made-up messages: a thread of 70 replies beside one of two.
     said = [f"Message number {k}" for k in range(70)]
