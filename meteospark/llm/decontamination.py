@@ -10,6 +10,10 @@ An item is embedded from each of its words on, a document from every ``STRIDE``-
 some window of a contained passage starts exactly where an indexed walk does. A shared key
 proposes an item and where it would begin; that window, as long as the item, is then confirmed
 by its exact edit distance in words.
+
+Short items leave a walk little room, so they are also cut into one piece more than the edits
+that they may have. One piece then stands unedited in every match, and each word of a document
+is looked up as the start of a piece: no match of a short item is missed.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from meteospark.llm.shingles import constants, mixed, pieces, text_bytes, words
 
 WALKS, STEPS, SAMPLED, STRIDE = 6, 14, 4, 4
 MIN_WORDS = 8
+#: Items of fewer words are looked up by their pieces too.
+PIECED = 24
 #: An item is found where at most this share of its words is edited.
 MAX_EDITS = 0.2
 #: Items that are searched in one pass over the documents; more take further passes.
@@ -33,6 +39,7 @@ BLOCK_ITEMS = 5000
 
 _COIN = constants(21, WALKS * STEPS).reshape(WALKS, STEPS)
 _PAIR = constants(22, 2)
+_PLACE = constants(23, PIECED)
 _SAMPLES = [sorted({STEPS - 1, *np.argsort(constants(31 + w, STEPS - 1))[: SAMPLED - 1].tolist()}) for w in range(WALKS)]
 
 
@@ -50,10 +57,19 @@ def _walk(value: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int) ->
     return key, inside
 
 
+def _runs(value: np.ndarray, sizes: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the sizes the keys of all runs of so many words."""
+    key = np.zeros(len(value), np.uint64)
+    for size in range(1, min(max(sizes, default=0), len(value)) + 1):
+        key = key[: len(value) - size + 1] + value[size - 1 :] * _PLACE[size - 1]
+        if size in sizes:
+            yield size, key
+
+
 class _Index:
     """The keys of a block of items, with a bit table that turns most windows away."""
 
-    def __init__(self, ids: list[int], texts: list[str]) -> None:
+    def __init__(self, ids: list[int], texts: list[str], max_edits: float) -> None:
         data, rows = text_bytes(pa.array(texts, pa.string()))
         parts = [words(data, rows[a : b + 1]) for a, b in pieces(rows)]
         counts = np.concatenate([c for _, c in parts])
@@ -67,6 +83,16 @@ class _Index:
             key, inside = _walk(value, starts, ends, walk)
             keys.append(key[inside])
             where.append(np.flatnonzero(inside))
+        self.allowed = (max_edits * counts).astype(np.int64)
+        cuts: dict[int, list[int]] = {}
+        for k in np.flatnonzero(counts < PIECED):
+            bounds = np.linspace(0, counts[k], min(self.allowed[k] + 1, counts[k]) + 1).astype(np.int64)
+            for low, high in zip(bounds, bounds[1:]):
+                cuts.setdefault(int(high - low), []).append(int(first[k] + low))
+        self.pieces = set(cuts)
+        for size, key in _runs(value, self.pieces):
+            keys.append(key[cuts[size]])
+            where.append(np.array(cuts[size]))
         keys, where = np.concatenate(keys), np.concatenate(where)
         order = np.argsort(keys, kind="stable")
         self.keys, where = keys[order], where[order]
@@ -81,14 +107,14 @@ class _Index:
     def _pair(item: np.ndarray, word: np.ndarray) -> np.ndarray:
         return ((word ^ (item.astype(np.uint64) + np.uint64(1)) * _PAIR[0]) * _PAIR[1] >> np.uint64(42)).astype(np.int64)
 
-    def windows(self, value: np.ndarray, counts: np.ndarray, max_edits: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    def windows(self, value: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Row, item and words of the proposed windows that hold enough words of their item: all
         but the edited words of an item stand in a window that matches it."""
         first = np.cumsum(counts) - counts
         found = self.proposals(value, counts)
         for part in np.array_split(found, len(found) // 10_000 + 1):
             row, item, begin = part.T
-            allowed = (max_edits * self.sizes[item]).astype(np.int64)
+            allowed = self.allowed[item]
             low = np.maximum(0, begin - allowed)
             size = np.maximum(0, np.minimum(counts[row], begin + self.sizes[item] + allowed) - low)
             low = low + first[row]
@@ -105,14 +131,22 @@ class _Index:
         first = (ends - counts)[row]
         starts = np.flatnonzero((np.arange(len(value)) - first) % STRIDE == 0)
         found = []
-        for walk in range(WALKS):
-            key, inside = _walk(value, starts, ends[row[starts]], walk)
-            hit = np.flatnonzero(self.known[key >> np.uint64(42)] & inside)
-            low, high = (np.searchsorted(self.keys, key[hit], side) for side in ("left", "right"))
+
+        def look_up(key: np.ndarray, start: np.ndarray) -> None:
+            low, high = (np.searchsorted(self.keys, key, side) for side in ("left", "right"))
             n = high - low
             entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            start = np.repeat(starts[hit], n)
+            start = np.repeat(start, n)
             found.append(np.stack([row[start], self.item[entry], start - first[start] - self.offset[entry]], axis=1))
+
+        for walk in range(WALKS):
+            key, inside = _walk(value, starts, ends[row[starts]], walk)
+            hit = np.flatnonzero(self.known[key >> np.uint64(42)] & inside)
+            look_up(key[hit], starts[hit])
+        for size, key in _runs(value, self.pieces):
+            hit = np.flatnonzero(self.known[key >> np.uint64(42)])
+            hit = hit[row[hit] == row[hit + size - 1]]
+            look_up(key[hit], hit)
         return np.unique(np.concatenate(found), axis=0)
 
 
@@ -144,15 +178,15 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     def search(ids: list[int], sought: list[str]) -> DataFrame:
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = _Index(ids, sought)
+            index = _Index(ids, sought, max_edits)
             for batch in batches:
                 data, offsets = text_bytes(batch.column(1))
                 best: dict[tuple[int, int], int] = {}
                 for a, b in pieces(offsets):
                     value, counts = words(data, offsets[a : b + 1])
-                    for row, item, text in index.windows(value, counts, max_edits):
+                    for row, item, text in index.windows(value, counts):
                         whole = index.items[item]
-                        allowed = int(max_edits * len(whole))
+                        allowed = int(index.allowed[item])
                         if best.get((a + row, item), allowed + 1) == 0:
                             continue
                         if np.isin(whole, text).sum() >= len(whole) - allowed and (n := edits(whole, text)) <= allowed:

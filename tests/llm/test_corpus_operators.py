@@ -52,6 +52,22 @@ def test_items_are_found_with_small_edits_only(spark):
     assert decontamination.find_items(frame(docs, "doc_id"), frame([], "item_id")).count() == 0
 
 
+def test_short_items_are_found_at_every_place_and_length(spark):
+    """Each item with as many edits as it may have, at all distances from the start of a text."""
+    items, docs = [], []
+    for k in range(480):
+        item = prose(8 + k % 20).split()
+        edited = list(item)
+        for at in RNG.sample(range(len(item)), int(0.2 * len(item))):
+            edited[at] = RNG.choice(["", "changed", f"{edited[at]} added"])
+        items.append((k, " ".join(item)))
+        docs.append((k, f"{prose(k % 7)} {' '.join(edited)} {prose(5)}"))
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id for r in found.collect() if r.doc_id == r.item_id}
+    short = {k for k in range(480) if 8 + k % 20 < decontamination.PIECED}
+    assert short <= got and len(got) >= 0.98 * len(docs)
+
+
 def test_toxic_and_poor_texts_score_apart(spark):
     """Made-up insults, one of them no known word; poor texts are made of signs."""
     docs, labels = [], []
