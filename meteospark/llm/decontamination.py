@@ -13,7 +13,8 @@ by its exact edit distance in words.
 
 Short items leave a walk little room, so they are also cut into one piece more than the edits
 that they may have. One piece then stands unedited in every match, and each word of a document
-is looked up as the start of a piece: no match of a short item is missed.
+is looked up as the start of a piece: no match of a short item is missed. In scripts that are
+written without spaces every character counts as a word.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.llm.shingles import constants, mixed, pieces, text_bytes, words
 
 WALKS, STEPS, SAMPLED, STRIDE = 6, 14, 4, 4
+#: Items of fewer words are found only where they stand without an edit.
 MIN_WORDS = 8
 #: Items of fewer words are looked up by their pieces too.
 PIECED = 24
@@ -37,12 +40,19 @@ MAX_EDITS = 0.2
 #: Items that are searched in one pass over the documents; more take further passes.
 BLOCK_ITEMS = 5000
 
+#: Characters of scripts that are written without spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+
 _COIN = constants(21, WALKS * STEPS).reshape(WALKS, STEPS)
 _PAIR = constants(22, 2)
 _PLACE = constants(23, PIECED)
 _SAMPLES = [sorted({STEPS - 1, *np.argsort(constants(31 + w, STEPS - 1))[: SAMPLED - 1].tolist()}) for w in range(WALKS)]
 
 
+def _spaced(column: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(column.cast(pa.large_string()), UNSPACED, r" \1 ")
+
+
 def _walk(value: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
     """For each start the key of one walk, and whether the walk stayed before its end."""
     at, key = starts.copy(), np.full(len(starts), walk, np.uint64)
@@ -70,7 +80,7 @@ class _Index:
     """The keys of a block of items, with a bit table that turns most windows away."""
 
     def __init__(self, ids: list[int], texts: list[str], max_edits: float) -> None:
-        data, rows = text_bytes(pa.array(texts, pa.string()))
+        data, rows = text_bytes(_spaced(pa.array(texts, pa.string())))
         parts = [words(data, rows[a : b + 1]) for a, b in pieces(rows)]
         counts = np.concatenate([c for _, c in parts])
         self.ids, self.items = ids, np.split(np.concatenate([v for v, _ in parts]), np.cumsum(counts)[:-1])
@@ -81,9 +91,10 @@ class _Index:
         keys, where = [], []
         for walk in range(WALKS):
             key, inside = _walk(value, starts, ends, walk)
+            inside &= counts[item] >= MIN_WORDS
             keys.append(key[inside])
             where.append(np.flatnonzero(inside))
-        self.allowed = (max_edits * counts).astype(np.int64)
+        self.allowed = np.where(counts < MIN_WORDS, 0, max_edits * counts).astype(np.int64)
         cuts: dict[int, list[int]] = {}
         for k in np.flatnonzero(counts < PIECED):
             bounds = np.linspace(0, counts[k], min(self.allowed[k] + 1, counts[k]) + 1).astype(np.int64)
@@ -125,7 +136,8 @@ class _Index:
                 yield int(row[k]), int(item[k]), value[low[k] : low[k] + size[k]]
 
     def proposals(self, value: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Distinct (row, item, begin of the window in the row's words)."""
+        """Distinct (row, item, begin of the window in the row's words); one for each row and item
+        that matches only without edits."""
         ends = np.cumsum(counts)
         row = np.repeat(np.arange(len(counts)), counts)
         first = (ends - counts)[row]
@@ -147,7 +159,9 @@ class _Index:
             hit = np.flatnonzero(self.known[key >> np.uint64(42)])
             hit = hit[row[hit] == row[hit + size - 1]]
             look_up(key[hit], hit)
-        return np.unique(np.concatenate(found), axis=0)
+        found = np.unique(np.concatenate(found), axis=0)
+        again = (found[1:, :2] == found[:-1, :2]).all(axis=1) & (self.sizes[found[1:, 1]] < MIN_WORDS)
+        return found[np.concatenate(([True], ~again))[: len(found)]]
 
 
 def edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -165,13 +179,14 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """``(id_col, item_id, edits)`` for every document and item that it contains.
 
     ``items`` is a query set: it is read to the driver in blocks of ``BLOCK_ITEMS``, and each
-    block is one pass over the documents. Items of fewer than ``MIN_WORDS`` words are everyday
-    phrases and are not searched; null texts contain nothing and are found nowhere. Rows of
+    block is one pass over the documents. Items of fewer than ``MIN_WORDS`` words are found where
+    all their words stand unedited; null texts contain nothing and are found nowhere. Rows of
     ``docs`` that repeat are each reported, as is an item under every id that it has. Words are
-    compared without regard to the case of A-Z and to white space.
+    compared without regard to the case of A-Z and to white space; Chinese, Japanese, Thai and other
+    text without spaces is compared by characters.
     """
     asked = items.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where(
-        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= MIN_WORDS)
+        F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     blocks = -(-asked.count() // BLOCK_ITEMS)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = f"`{id_col}` long, item_id long, edits int"
@@ -180,7 +195,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _Index(ids, sought, max_edits)
             for batch in batches:
-                data, offsets = text_bytes(batch.column(1))
+                data, offsets = text_bytes(_spaced(batch.column(1)))
                 best: dict[tuple[int, int], int] = {}
                 for a, b in pieces(offsets):
                     value, counts = words(data, offsets[a : b + 1])

@@ -68,6 +68,14 @@ def test_short_items_are_found_at_every_place_and_length(spark):
     assert short <= got and len(got) >= 0.98 * len(docs)
 
 
+def test_items_of_few_words_and_without_spaces_are_found(spark):
+    items = [(1, "Who wrote Faust?"), (2, "42"), (3, "水は何度で沸騰しますか"), (4, "长江有多长"), (5, " \n"), (6, "one two three four five six seven")]
+    docs = [(1, f"{prose(5)} who  wrote\nfaust? 42 42"), (2, "who then wrote faust? 421"), (3, "問題：水は何度で沸とうしますか。"), (4, "请问长江有多长？"),
+            (5, "长江有多么长"), (6, "one two three four five six"), (7, "seven one two three four five six seven"), (8, "who wrote"), (9, "faust?")]
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (1, 2, 0), (3, 3, 2), (4, 4, 0), (7, 6, 0)]
+
+
 def test_toxic_and_poor_texts_score_apart(spark):
     """Made-up insults, one of them no known word; poor texts are made of signs."""
     docs, labels = [], []
