@@ -174,6 +174,17 @@ def test_main_text(spark):
     assert got == {i: (t, len(t)) for i, t in want.items()}
 
 
+def test_texts_that_few_pages_share_stay_whole(spark):
+    article, notice, quote = [prose(40), prose(9), prose(30)], prose(12), prose(8)
+    page = lambda *own: "<body>" + "".join(f"<p>{text}</p>" for text in own)
+    own = {1: [*article, "Monday"], 2: [*article, "Tuesday"], 3: article, 4: article, 5: [f"As said: {quote} and so on"], 6: [f"But {quote} is wrong"]}
+    own |= {k: [prose(20)] for k in range(10, 16)}
+    rows = [(k, f"http://h.example/{k}", page(notice, *texts)) for k, texts in own.items()]
+    rows += [(k, None, page(notice, f"page {k}")) for k in range(20, 24)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "\n\n".join(texts) for k, texts in own.items()} | {k: f"{notice}\n\npage {k}" for k in range(20, 24)}
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
     texts = {1: "same", 2: None, 3: "same", 4: "", 5: "é\r\n\r\nx" * 900, 6: "same", 7: "other"}
