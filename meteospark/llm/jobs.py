@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm import decontamination, line_dedup, main_text, mixing, near_duplicates, quality, toxicity, warc
+from meteospark.llm import decontamination, line_dedup, main_text, mixing, near_duplicates, quality, repeated_passages, toxicity, warc
 from meteospark.session import fresh_folder
 from meteospark.sources.tables import table_path
 
@@ -68,3 +68,9 @@ def unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document keeps when lines that many documents share are dropped."""
     docs = line_dedup.drop_common_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def unique_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps when passages that an earlier document has are removed."""
+    docs = repeated_passages.drop_repeated_passages(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
