@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm import decontamination, line_dedup, main_text, mixing, near_duplicates, quality, repeated_passages, toxicity, warc
+from meteospark.llm import (
+    decontamination, line_dedup, main_text, mixing, near_duplicates, quality, repeated_passages, resampling, search, toxicity, warc)
 from meteospark.session import fresh_folder
 from meteospark.sources.tables import table_path
 
@@ -74,3 +75,13 @@ def unique_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document keeps when passages that an earlier document has are removed."""
     docs = repeated_passages.drop_repeated_passages(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.Index(table(spark, tables_dir, "documents")).search(table(spark, tables_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the words of the benchmark; the others have no rank."""
+    return resampling.resample(table(spark, tables_dir, "documents").select("doc_id", "text"), table(spark, tables_dir, "benchmark"))
