@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,27 +29,28 @@ from meteospark.llm.words import word_spans, word_values
 from meteospark.session import cut_lineage
 
 MIN_WORDS = 13
-#: Words of a group, and occurrences of a word from which prefixes go on after it.
+#: Words of a group, and the number of words in a bucket of the vocabulary from which prefixes go on after them.
 GROUP_WORDS, FREQUENT = 1_000_000, 250_000
+BUCKETS = 1 << 16
 #: Longest prefix; half a window, so every window holds several suffixes to choose from.
 MOST_PREFIX = 6
-PIECE = 8 << 20
+PIECE = 16 << 20
 _NONE = np.uint64(2**64 - 1)
-
-
-def _name(pairs: np.ndarray) -> np.ndarray:
-    return np.unique(pairs, return_inverse=True)[1].astype(np.uint64)
+#: Bits of a word's hash. Two windows are taken for equal by mistake only if all words that differ agree in these.
+_WORD_BITS = np.uint64(2**32 - 1)
 
 
 def branches(words: np.ndarray, depth: int) -> np.ndarray:
-    """For each suffix of at least ``depth`` words, the number of its branch at that depth.
-    Two suffixes share a branch if they start with the same ``depth`` words."""
-    name, reached = _name(words), 1
+    """For each suffix of at least ``depth`` words, a number for its branch at that depth.
+    Two suffixes share a branch if they start with the same ``depth`` words; ``words`` have 32 bits."""
+    branch, reached = words, 1
     while reached < depth:
+        if reached > 1:
+            branch = np.unique(branch, return_inverse=True)[1].astype(np.uint64)
         step = min(reached, depth - reached)
-        name = _name(name[:-step] << np.uint64(32) | name[step:])
+        branch = branch[:-step] << np.uint64(32) | branch[step:]
         reached += step
-    return name
+    return branch
 
 
 def _least(branch: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -78,9 +80,9 @@ def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and length of each suffix's prefix: up to its first word that is not frequent."""
+    """Hash and length of each suffix's prefix: up to its first word in a bucket that is not frequent."""
     value, length = mixed(words), np.ones(len(words), np.int64)
-    going = np.isin(words, frequent)
+    going = frequent[words % np.uint64(len(frequent))]
     at = np.flatnonzero(going)
     for k in range(1, MOST_PREFIX):
         length[at[at + k >= len(words)]] = len(words) + 1  # goes on beyond the last text, so no window holds it
@@ -107,44 +109,57 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed with the first bytes of all values before their second ones, as small values share most bytes."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         data, rows = text_bytes(batch.column(0))
         for first, last in pieces(rows, PIECE):
-            words, n = np.unique(word_values(data, rows[first : last + 1])[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+            total += np.bincount((word_values(data, rows[first : last + 1])[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(total[at])], names=["bucket", "n"])
 
 
 def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(key, start, size)``: words of a text that also stand, as part of ``min_words`` equal words
     or more, in a document with a smaller id. ``docs`` has ``key``, ``id`` and ``text``; rows
     of one key must be equal. Stretches may overlap."""
-    counts = cut_lineage(docs.select("text").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    # At most one word in FREQUENT is here, so the list is far smaller than the corpus.
-    frequent = np.array([r.word for r in counts.where(F.col("n") > FREQUENT).select("word").collect()], np.int64).view(np.uint64)
-    groups = (counts.agg(F.sum("n")).first()[0] or 0) // GROUP_WORDS + 1
+    counts = docs.select("text").mapInArrow(_bucket_counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    frequent = np.zeros(BUCKETS, bool)
+    frequent[[r.bucket for r in counts if r.n > FREQUENT]] = True
+    groups = sum(r.n for r in counts) // GROUP_WORDS + 1
+    names = ["part", "words", "codes", "ids", "keys", "starts", "sizes"]
 
-    def found(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
-        return [pa.array(keys), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32())]
+    def packed(part: int, *columns: np.ndarray) -> pa.RecordBatch:
+        cells = [None] * (len(names) - 1 - len(columns)) + [_pack(c) for c in columns]
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([c], pa.binary()) for c in cells)], names=names)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "start", "size", "part", "words", "codes", "ids", "keys", "starts", "sizes"]
+        """The stretches of each group, and those that this batch settles (without words)."""
         for batch in batches:
             data, rows = text_bytes(batch.column(2))
             for first, last in pieces(rows, PIECE):
                 words, n = word_values(data, rows[first : last + 1])
+                words &= _WORD_BITS
                 at = _windows(n, min_words)
                 if not len(at):
                     continue
                 begin = np.repeat(np.cumsum(n) - n, n)[at]
                 own = np.repeat(np.arange(first, last), n)[at]
                 keys, ids = (batch.column(k).to_numpy()[own] for k in (0, 1))
-                least = _least(branches(words, min_words)[at], ids)
-                settled = least < ids
-                low, high = _runs(at[settled], own[settled])
-                here = found(keys[settled][low], (at - begin)[settled][low], high - low + min_words)
-                yield pa.RecordBatch.from_arrays(here + [pa.nulls(len(low), t) for t in (pa.int32(), *[pa.binary()] * 6)], names=names)
-
+                settled = _least(branches(words, min_words)[at], ids) < ids
+                if settled.any():
+                    low, high = _runs(at[settled], own[settled])
+                    yield packed(int(keys[0] % groups), keys[settled][low], (at - begin)[settled][low].astype(np.int32), (high - low + min_words).astype(np.int32))
                 at, begin, keys, ids, own = (x[~settled] for x in (at, begin, keys, ids, own))
                 value, place = _anchors(words, at, min_words, frequent)
                 low, high = _runs(at, place, own)
@@ -153,40 +168,39 @@ def repeated_stretches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
                 bounds = np.flatnonzero(np.diff(part[order], prepend=-1, append=groups))
                 for a, b in zip(bounds[:-1], bounds[1:]):
                     mine = order[a:b]
-                    size = high[mine] - low[mine] + min_words
-                    known, codes = np.unique(words[_spread(at[low[mine]], size)], return_inverse=True)
-                    lead = low[mine]
-                    packed = [known, codes.astype(np.uint32), ids[lead], keys[lead], (at - begin)[lead].astype(np.int32), size.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int32()), pa.array([part[order[a]]], pa.int32()),
-                         *[pa.array([zstandard.compress(p.tobytes())], pa.binary()) for p in packed]], names=names)
+                    lead, size = low[mine], high[mine] - low[mine] + min_words
+                    known, codes = np.unique(words[_spread(at[lead], size)], return_inverse=True)
+                    yield packed(part[order[a]], np.diff(known, prepend=np.uint64(0)).astype(np.uint32), codes.astype(np.uint32), ids[lead], keys[lead],
+                                 (at - begin)[lead].astype(np.int32), size.astype(np.int32))
 
     def subtree(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(zstandard.decompress(x), kind) for x in table[name].to_pylist()]
-        known, codes = read("words", np.uint64), read("codes", np.uint32)
-        words = np.concatenate([k[c] for k, c in zip(known, codes)])
-        ids, keys = (np.concatenate(read(name, np.int64)) for name in ("ids", "keys"))
-        starts, sizes = (np.concatenate(read(name, np.int32)).astype(np.int64) for name in ("starts", "sizes"))
-        at = _windows(sizes, min_words)
-        own = np.repeat(np.arange(len(sizes)), sizes)[at]
-        lost = _least(branches(words, min_words)[at], ids[own]) < ids[own]
-        at, own = at[lost], own[lost]
-        low, high = _runs(at, own)
-        first = own[low]
-        return pa.table(found(keys[first], starts[first] + at[low] - (np.cumsum(sizes) - sizes)[first], high - low + min_words),
-                        names=["key", "start", "size"])
-
-    cut = cut_lineage(docs.where("id is not null").select("key", "id", "text").mapInArrow(
-        stretches, "key long, start int, size int, part int, words binary, codes binary, ids binary, keys binary, starts binary, sizes binary"),
-        "stretches")
-    return cut.where("part is null").select("key", "start", "size").unionByName(
-        cut.where("part is not null").drop("key", "start", "size").groupBy("part").applyInArrow(subtree, "key long, start int, size int"))
+        read = lambda name, kind, rows: [_unpack(x, kind) for x in rows[name].to_pylist()]
+        settled = table.filter(pc.is_null(table["words"]))
+        done = [np.concatenate([np.zeros(0, kind), *read(name, kind, settled)]) for name, kind in zip(names[4:], (np.int64, np.int32, np.int32))]
+        table = table.filter(pc.is_valid(table["words"]))
+        if len(table):
+            words = np.concatenate([np.cumsum(k, dtype=np.uint64)[c] for k, c in zip(read("words", np.uint32, table), read("codes", np.uint32, table))])
+            ids, keys = (np.concatenate(read(name, np.int64, table)) for name in ("ids", "keys"))
+            starts, sizes = (np.concatenate(read(name, np.int32, table)).astype(np.int64) for name in ("starts", "sizes"))
+            at = _windows(sizes, min_words)
+            own = np.repeat(np.arange(len(sizes)), sizes)[at]
+            lost = _least(branches(words, min_words)[at], ids[own]) < ids[own]
+            at, own = at[lost], own[lost]
+            low, high = _runs(at, own)
+            first = own[low]
+            found = keys[first], starts[first] + at[low] - (np.cumsum(sizes) - sizes)[first], high - low + min_words
+            done = [np.concatenate(pair) for pair in zip(done, found)]
+        return pa.table([pa.array(x, t) for x, t in zip(done, (pa.int64(), pa.int32(), pa.int32()))], names=["key", "start", "size"])
+
+    return docs.where("id is not null").select("key", "id", "text").mapInArrow(
+        stretches, "part int, words binary, codes binary, ids binary, keys binary, starts binary, sizes binary").groupBy("part").applyInArrow(
+        subtree, "key long, start int, size int")
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without the words of passages that a document with a smaller id has too.
 
-    Words are runs of anything but ASCII white space and are compared unchanged, by 64-bit
+    Words are runs of anything but ASCII white space and are compared unchanged, by 32-bit
     hashes. A passage is ``min_words`` words in a row or more; every word in it goes, except in the
     smallest document that holds it. Repeats are judged on the texts as given, and a repeat
     within one document stays. The text becomes its kept words, joined by single spaces;
