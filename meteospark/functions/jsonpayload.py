@@ -12,7 +12,7 @@ are DECIMAL or DOUBLE and count as non-integer numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marker appended after the payload; written as a JSON escape, it decodes to NUL + text.
@@ -26,6 +26,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def accept_repeated_members(df: DataFrame) -> None:
+    """A repeated member name is valid JSON; its last value counts. Spark keeps that choice in the
+    session, so whatever parses payloads makes it first."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_wrapped(payload: Column | str) -> Column:
     """The payload parsed inside ``[payload, marker]``; see ``unwrap_single_value``."""
     return F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit("," + _MARKER_JSON + "]")))

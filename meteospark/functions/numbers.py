@@ -58,7 +58,7 @@ def exact_mean(total: Column, count: Column, unit_scale: int = 1) -> Column:
     depend on summation order or partitioning. Beyond that range the decimal quotient is
     used. A zero count gives null.
     """
-    units = (total * F.lit(unit_scale)).try_cast("double")
+    units = F.try_multiply(total, F.lit(unit_scale)).try_cast("double")
     divisor = count.cast("double") * F.lit(float(unit_scale))
     exact = (F.abs(units) < F.lit(_EXACT_DOUBLE_INT)) & (divisor < F.lit(_EXACT_DOUBLE_INT))
     fast = units / divisor

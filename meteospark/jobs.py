@@ -14,21 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.operators import (
+    alerts,
     aliases,
     climate,
     coverage,
+    forecast,
     health,
     history,
     landing,
     learning,
+    nearest,
     observations,
     parsing,
     report,
+    report_files,
     sketches,
     summary,
 )
 from meteospark import session
-from meteospark.plans import daily_job, incremental, upsert
+from meteospark.plans import backfill, daily_job, incremental, upsert
 from meteospark.sinks import partitioned
 from meteospark.sources import raw_zone
 from meteospark.sources.tables import read_table, table_path
@@ -458,3 +462,45 @@ def payload_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.landing_delay_profile(raw_responses(spark, tables_dir))
+
+
+# ---- warnings, estimates and forecasts ------------------------------------------------
+
+def warning_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when official warnings were in force, per city and kind."""
+    return alerts.warning_periods(raw_responses(spark, tables_dir))
+
+
+def estimate_missing_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each city that could not be read on a day, the temperature of the nearest city that could."""
+    raw = raw_responses(spark, tables_dir)
+    kept = session.cut_lineage(_kept(spark, tables_dir), "kept")
+    parsed = session.cut_lineage(parsing.parse_payloads(parsing.judge_payloads(kept)), "parsed")
+    valid = kept.join(parsed.select("run_date", "source_key"), ["run_date", "source_key"], "left_semi")
+    numeric = observations.numeric_observations(observations.flatten_observations(parsed))
+    return nearest.estimate_missing_cities(
+        health.unresolved_sources_per_day(raw, parsed), session.cut_lineage(nearest.document_places(valid), "places"), numeric)
+
+
+#: Forecasts are given from this day on; the days before only teach.
+FORECAST_FROM = dt.date(2025, 3, 1)
+
+
+def next_day_temp_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's daily mean temperature as forecast from the days before."""
+    return forecast.next_day_forecast(_history(spark, tables_dir), FORECAST_FROM)
+
+
+def filterable_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes all daily reports as files with a working city filter; returns the index of cities."""
+    numeric = session.cut_lineage(_numeric(spark, tables_dir), "numeric")
+    return report_files.publish_report(observations.display_table(numeric), summary.summary_text(numeric), _out(spark, "report"))
+
+
+def backfill_archive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the daily job's outputs, then summaries of the days that only the archive covers;
+    returns the summaries of all days."""
+    root = _out(spark, "all-days")
+    daily_job.run_daily_job(raw_responses(spark, tables_dir), root)
+    backfill.backfill_archive_days(read_table(spark, tables_dir, "flat_archive"), root)
+    return backfill.read_all_days(spark, root, daily_job.SUMMARY).select(*summary.SUMMARY_COLUMNS, "origin")

@@ -13,20 +13,27 @@ from pyspark.sql.window import Window
 
 from meteospark.operators.observations import utc_date, utc_hour
 
-# Raw measures are summed as exact decimals with this many fractional digits.
-_SUM_TYPE = "decimal(28,8)"
+#: Values with two decimals at most and below this are summed as whole hundredths.
+_SMALL = 1e6
+#: The others are summed as decimals of this type.
+_WIDE = "decimal(38,18)"
 
 
 def exact_avg(x: Column | str) -> Column:
-    """Mean of the non-null values as an order-independent aggregate: the values are summed
-    as exact decimals, and the sum is divided once with 18 digits after the point before it
-    becomes a double. A group with a value of 1e20 or more, which no decimal sum holds, has a
-    floating-point average."""
+    """Mean of the non-null values, whatever their order: the nearest double to the exact sum over
+    the count. Usual readings have few decimals and are summed as whole hundredths; the rest are summed with
+    18 decimals. A group with values beyond 1e20 has a floating-point average."""
     v = F.col(x) if isinstance(x, str) else x
-    dec = v.try_cast(_SUM_TYPE)
-    n = F.count(v)
-    exact = F.try_divide(F.sum(dec).try_cast(_SUM_TYPE), n.cast("decimal(12,0)")).cast("double")
-    return F.when(n > 0, F.when(F.count(dec) == n, exact).otherwise(F.avg(v)))
+    cents = F.round(v * F.lit(100.0))
+    small = v.between(-_SMALL, _SMALL) & (cents / 100 == v)
+    n, wide = F.count(v), F.when(~small, v.try_cast(_WIDE))
+    total, rest = F.sum(F.when(small, cents.cast("long"))), F.try_sum(wide)
+    fast = total / (n * F.lit(100.0))
+    whole = F.coalesce(total, F.lit(0)).cast(_WIDE) / 100 + F.coalesce(rest, F.lit(0))
+    slow = F.try_divide(whole.try_cast(_WIDE), n.cast("decimal(12,0)")).cast("double")
+    others = n - F.count(F.when(small, True))
+    held = (F.count(wide) == others) & rest.isNotNull()
+    return F.when(n > 0, F.when((others == 0) & (F.abs(total) < 2**53), fast).when((others == 0) | held, slow).otherwise(F.avg(v)))
 
 
 def city_daily_stats(history: DataFrame) -> DataFrame:

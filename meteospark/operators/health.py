@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meteospark.functions.jsonpayload import parse_single_value, starts_as_object, top_level_fields
+from meteospark.functions.jsonpayload import accept_repeated_members, parse_single_value, starts_as_object, top_level_fields
 from meteospark.functions.text import request_url, source_key
 from meteospark.operators.landing import distinct_landings, landing_multiplicity
 from meteospark.operators.observations import utc_date
@@ -102,7 +102,7 @@ def stale_observations(parsed_with_fetch: DataFrame) -> DataFrame:
     before = utc_date("dt") < F.col("run_date")
     rows = parsed_with_fetch.select(
         "run_date", "source_key", "dt", "fetched_at",
-        (F.unix_seconds("fetched_at") - F.col("dt")).alias("age_seconds"),
+        F.try_subtract(F.unix_seconds("fetched_at"), F.col("dt")).alias("age_seconds"),
         before.alias("dated_before_run"),
         (age_micros > F.lit(STALE_AFTER_SECONDS * _MICROS)).alias("_old"),
     )
@@ -157,6 +157,7 @@ def name_mismatch_report(kept_valid: DataFrame) -> DataFrame:
 def schema_drift_fields(raw: DataFrame) -> DataFrame:
     """Per run date: which top-level fields parsed JSON objects carry, with which JSON type,
     over distinct landed rows."""
+    accept_repeated_members(raw)
     doc = parse_single_value("payload")
     fields = F.when(starts_as_object("payload") & doc.isNotNull(), top_level_fields(doc))
     objects = distinct_landings(raw.where(F.col("payload").isNotNull()), fields.alias("fields")).where(
@@ -173,6 +174,7 @@ def schema_drift_fields(raw: DataFrame) -> DataFrame:
 
 def normalize_raw_payloads(kept: DataFrame) -> DataFrame:
     """Each kept payload that parses as JSON, re-encoded compactly on one line."""
+    accept_repeated_members(kept)
     doc = parse_single_value("payload")
     return kept.select("run_date", "source_key", F.to_json(doc).alias("compact_json")).where(
         F.col("compact_json").isNotNull()

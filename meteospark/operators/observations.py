@@ -21,8 +21,8 @@ _SECONDS_PER_DAY = 86400
 def utc_date(epoch_seconds: Column | str) -> Column:
     """The UTC calendar date of epoch seconds, independent of the session time zone."""
     s = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    days = (s - F.pmod(s, F.lit(_SECONDS_PER_DAY))) / F.lit(_SECONDS_PER_DAY)
-    return F.date_from_unix_date(days.try_cast("int"))
+    # A double tells all seconds of the dates that exist apart, and no value overflows it.
+    return F.date_from_unix_date(F.floor(s / F.lit(float(_SECONDS_PER_DAY))).try_cast("int"))
 
 
 def utc_hour(epoch_seconds: Column | str) -> Column:

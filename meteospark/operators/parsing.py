@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.jsonpayload import (
+    accept_repeated_members,
     field,
     is_integer_type,
     is_number_type,
@@ -63,8 +64,7 @@ def judge_payloads(kept: DataFrame) -> DataFrame:
     leaves through a one-row generator: Catalyst does not push filters on generator output
     below it, so a later filter on ``reason`` or a measure never re-inlines the parse.
     """
-    # A repeated member name is valid JSON; its last value counts.
-    kept.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    accept_repeated_members(kept)
     keep = [c for c in kept.columns if c != "payload"]
     doc = F.col("_doc")
     wrapped = kept.select(

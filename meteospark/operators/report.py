@@ -93,10 +93,29 @@ def _cell(c: str):
     return F.concat(F.lit("<td>"), F.coalesce(html_escape(F.col(c).cast("string")), F.lit("")), F.lit("</td>"))
 
 
-def _option(city):
+def table_row():
+    """A display row as a row of the page's table."""
+    return F.concat(F.lit("<tr>"), *[_cell(c) for c in DISPLAY_HEADERS], F.lit("</tr>"))
+
+
+def option(city):
+    """A city as a choice of the page's filter."""
+    return F.concat(F.lit('<option value="'), html_escape(city), F.lit('">'), html_escape(capitalize_first(city)), F.lit("</option>"))
+
+
+def page_top(number, text):
+    """A page down to the filter's first choice; its day is in ``run_date``."""
+    day = F.date_format("run_date", "dd-MM-yyyy")
     return F.concat(
-        F.lit("<option value='"), html_escape(city), F.lit("'>"), html_escape(capitalize_first(city)), F.lit("</option>")
-    )
+        F.lit('<!DOCTYPE html>\n<html lang="en"><head><meta charset="UTF-8"><meta name="page" content="'), number.cast("string"),
+        F.lit('"><title>City weather of '), day, F.lit("</title></head>\n<body><header><h1>City weather</h1><p>Date: "), day,
+        F.lit('</p></header>\n<section aria-label="Figures of the day"><pre>'), F.coalesce(html_escape(text), F.lit("")),
+        F.lit(f'</pre></section>\n<label>Show <select name="shown" onchange="{FILTER_ROWS}"><option value="{ALL_VALUE}">{ALL_LABEL}</option>'))
+
+
+TABLE_TOP = ("</select></label>\n<table><caption>Observed weather</caption>\n<thead><tr>"
+             + "".join(f"<th>{h.replace('_', ' ')}</th>" for h in DISPLAY_HEADERS) + "</tr></thead><tbody>")
+PAGE_END = "</tbody></table>\n</body></html>"
 
 
 def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -109,22 +128,11 @@ def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE
     )
     paged = display.join(F.broadcast(per_day), "run_date")
     page = F.pmod(F.xxhash64("source_key"), F.col("_pages"))
-    row_html = F.concat(F.lit("<tr>"), *[_cell(c) for c in DISPLAY_HEADERS], F.lit("</tr>"))
-    rows = paged.select("run_date", page.alias("page"), "seq", "source_key", "city", row_html.alias("row_html"))
+    rows = paged.select("run_date", page.alias("page"), "seq", "source_key", "city", table_row().alias("row_html"))
     pages = rows.groupBy("run_date", "page").agg(
         F.array_sort(F.collect_list(F.struct("seq", "source_key", "city", "row_html"))).alias("items")
     )
     body = F.array_join(F.transform("items", lambda r: r["row_html"]), "\n")
-    options = F.array_join(F.transform(F.array_distinct(F.transform("items", lambda r: r["city"])), _option), "")
-    headers = "".join(f"<th>{h.replace('_', ' ')}</th>" for h in DISPLAY_HEADERS)
-    html = F.concat(
-        F.lit('<html><head><meta charset="UTF-8"><meta name="page" content="'), F.col("page").cast("string"),
-        F.lit('"><title>Weather Dashboard</title></head><body>\n'),
-        F.lit("<h1>Daily Weather Dashboard</h1>\n<h2>Date: "), F.date_format("run_date", "dd-MM-yyyy"),
-        F.lit("</h2>\n<pre>"), F.coalesce(html_escape("text"), F.lit("")), F.lit("</pre>\n<hr>\n"),
-        F.lit(f'<select id="city-dropdown" onchange="{FILTER_ROWS}"><option value=\'{ALL_VALUE}\'>{ALL_LABEL}</option>'), options,
-        F.lit("</select>\n<div class='city-table'><h3>Daily forecast</h3>\n<table><thead><tr>"),
-        F.lit(headers), F.lit("</tr></thead><tbody>\n"), body,
-        F.lit("\n</tbody></table></div></body></html>\n"),
-    )
+    options = F.array_join(F.transform(F.array_distinct(F.transform("items", lambda r: r["city"])), option), "")
+    html = F.concat(page_top(F.col("page"), F.col("text")), options, F.lit(f"{TABLE_TOP}\n"), body, F.lit(f"\n{PAGE_END}\n"))
     return pages.join(texts, "run_date", "left").select("run_date", F.col("page").cast("int").alias("page"), html.alias("html"))

@@ -21,14 +21,17 @@ SUMMARY_COLUMNS = [
 
 
 def city_day_measures(numeric: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per (keys, city): extremes and exact sums of the rounded measures."""
+    """Per (keys, city): extremes and exact sums of the rounded measures. Temperatures too large for an
+    exact sum leave ``temp_total`` null; ``temp_float`` sums them as doubles."""
     keys = keys or ["run_date"]
+    total = F.when(F.count(tenths("temp")) == F.count("temp"), F.try_sum(tenths("temp")))
     return numeric.groupBy(*keys, "city").agg(
         F.max("temp").alias("max_temp"),
         F.min("temp").alias("min_temp"),
         F.max("humidity").alias("max_humidity"),
         F.max("clouds").alias("max_clouds"),
-        F.sum(tenths("temp")).alias("temp_total"),
+        total.alias("temp_total"),
+        F.sum("temp").alias("temp_float"),
         F.count("temp").alias("n_temp"),
         F.sum(F.col("humidity").cast("decimal(38,0)")).alias("humidity_total"),
         F.count("humidity").alias("n_humidity"),
@@ -36,7 +39,8 @@ def city_day_measures(numeric: DataFrame, keys: list[str] | None = None) -> Data
 
 
 def _winner(sort_key: Column, value: Column) -> Column:
-    """The city with the smallest ``sort_key`` among non-null values; ties by city."""
+    """The city with the smallest ``sort_key`` among non-null values; ties by city. Whole numbers are
+    put in falling order by inverting their bits, which no value overflows."""
     return F.min(F.when(value.isNotNull(), F.struct(sort_key.alias("k"), F.col("city").alias("c"))))["c"]
 
 
@@ -44,17 +48,19 @@ def daily_figures(numeric: DataFrame, keys: list[str] | None = None) -> DataFram
     """Winners with their values, exact means and the counts behind them, per ``keys``."""
     keys = keys or ["run_date"]
     cities = city_day_measures(numeric, keys)
+    exact = F.when(F.count("temp_total") == F.count(F.when(F.col("n_temp") > 0, True)),
+                   exact_mean(F.try_sum("temp_total"), F.sum("n_temp"), 10))
     return cities.groupBy(*keys).agg(
         _winner(-F.col("max_temp"), F.col("max_temp")).alias("hottest_city"),
         F.max("max_temp").alias("hottest_temp"),
         _winner(F.col("min_temp"), F.col("min_temp")).alias("coldest_city"),
         F.min("min_temp").alias("coldest_temp"),
-        _winner(-F.col("max_humidity"), F.col("max_humidity")).alias("most_humid_city"),
+        _winner(F.bitwise_not("max_humidity"), F.col("max_humidity")).alias("most_humid_city"),
         F.max("max_humidity").alias("most_humid_value"),
-        _winner(-F.col("max_clouds"), F.col("max_clouds")).alias("cloudiest_city"),
+        _winner(F.bitwise_not("max_clouds"), F.col("max_clouds")).alias("cloudiest_city"),
         F.max("max_clouds").alias("cloudiest_value"),
         F.sum("n_temp").alias("n_temp"),
-        exact_mean(F.sum("temp_total"), F.sum("n_temp"), 10).alias("mean_temp"),
+        F.coalesce(exact, F.try_divide(F.sum("temp_float"), F.sum("n_temp"))).alias("mean_temp"),
         F.sum("n_humidity").alias("n_humidity"),
         exact_mean(F.sum("humidity_total"), F.sum("n_humidity"), 1).alias("mean_humidity"),
     )
@@ -89,7 +95,7 @@ def _single_winner(numeric: DataFrame, measure: str, highest: bool, out: str, ou
     cities = numeric.where(F.col(measure).isNotNull()).groupBy("run_date", "city").agg(
         (F.max(measure) if highest else F.min(measure)).alias("v")
     )
-    key = -F.col("v") if highest else F.col("v")
+    key = F.col("v") if not highest else -F.col("v") if out_type == "double" else F.bitwise_not("v")
     return cities.groupBy("run_date").agg(
         F.min(F.struct(key.alias("k"), F.col("city").alias("c")))["c"].alias("city"),
         (F.max("v") if highest else F.min("v")).cast(out_type).alias(out),

@@ -121,7 +121,7 @@ def hourly_window_means_stream(stream: DataFrame, table: str, checkpoint: str, a
     of distinct observations, however late they land. A ``dt`` that is no time in seconds
     before the year 10000 has no window."""
     obs = _observations(stream).select(*hist.HISTORY_COLUMNS).dropDuplicates(hist.HISTORY_COLUMNS)
-    windows = obs.groupBy("city", F.window(F.timestamp_seconds(F.when(F.abs("dt") < LATEST, F.col("dt"))), "1 hour").alias("w")).agg(
+    windows = obs.groupBy("city", F.window(F.timestamp_seconds(F.when(F.col("dt").between(1 - LATEST, LATEST - 1), F.col("dt"))), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("observations"), exact_avg("temp").alias("mean_temp")
     ).select(
         "city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "observations", "mean_temp"
