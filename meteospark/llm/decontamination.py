@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from meteospark.llm.shingles import constants, mixed, pieces, text_bytes, words
 
 WALKS, STEPS, SAMPLED, STRIDE = 6, 14, 4, 4
-#: Items of fewer words are found only where they stand without an edit.
+#: Items of fewer words are too short for walks and are looked up by their pieces alone.
 MIN_WORDS = 8
 #: Items of fewer words are looked up by their pieces too.
 PIECED = 24
@@ -94,7 +94,7 @@ class _Index:
             inside &= counts[item] >= MIN_WORDS
             keys.append(key[inside])
             where.append(np.flatnonzero(inside))
-        self.allowed = np.where(counts < MIN_WORDS, 0, max_edits * counts).astype(np.int64)
+        self.allowed = (max_edits * counts).astype(np.int64)
         cuts: dict[int, list[int]] = {}
         for k in np.flatnonzero(counts < PIECED):
             bounds = np.linspace(0, counts[k], min(self.allowed[k] + 1, counts[k]) + 1).astype(np.int64)
@@ -160,7 +160,7 @@ class _Index:
             hit = hit[row[hit] == row[hit + size - 1]]
             look_up(key[hit], hit)
         found = np.unique(np.concatenate(found), axis=0)
-        again = (found[1:, :2] == found[:-1, :2]).all(axis=1) & (self.sizes[found[1:, 1]] < MIN_WORDS)
+        again = (found[1:, :2] == found[:-1, :2]).all(axis=1) & (self.allowed[found[1:, 1]] == 0)
         return found[np.concatenate(([True], ~again))[: len(found)]]
 
 
@@ -179,8 +179,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """``(id_col, item_id, edits)`` for every document and item that it contains.
 
     ``items`` is a query set: it is read to the driver in blocks of ``BLOCK_ITEMS``, and each
-    block is one pass over the documents. Items of fewer than ``MIN_WORDS`` words are found where
-    all their words stand unedited; null texts contain nothing and are found nowhere. Rows of
+    block is one pass over the documents. At most ``max_edits`` of an item's words may be edited, rounded
+    down, so an item of four words must stand unedited; null texts contain nothing and are found nowhere. Rows of
     ``docs`` that repeat are each reported, as is an item under every id that it has. Words are
     compared without regard to the case of A-Z and to white space; Chinese, Japanese, Thai and other
     text without spaces is compared by characters.

@@ -73,7 +73,7 @@ def test_items_of_few_words_and_without_spaces_are_found(spark):
     docs = [(1, f"{prose(5)} who  wrote\nfaust? 42 42"), (2, "who then wrote faust? 421"), (3, "問題：水は何度で沸とうしますか。"), (4, "请问长江有多长？"),
             (5, "长江有多么长"), (6, "one two three four five six"), (7, "seven one two three four five six seven"), (8, "who wrote"), (9, "faust?")]
     found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (1, 2, 0), (3, 3, 2), (4, 4, 0), (7, 6, 0)]
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (1, 2, 0), (3, 3, 2), (4, 4, 0), (5, 4, 1), (6, 6, 1), (7, 6, 0)]
 
 
 def test_toxic_and_poor_texts_score_apart(spark):
@@ -185,6 +185,30 @@ def test_texts_that_few_pages_share_stay_whole(spark):
     assert got == {k: "\n\n".join(texts) for k, texts in own.items()} | {k: f"{notice}\n\npage {k}" for k in range(20, 24)}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<html><head><title>T</title><body><article><p>Kept</article>", "Kept"),
+    ("<div class='layout has-sidebar'><article>Kept</article><div class=sidebar>no</div></div>", "Kept"),
+    ("<body><form action=x><nav>no</nav><article>Kept</article></form>", "Kept"),
+    ("<article><p class=notice>No!<p>Kept<ul><li class=ad>No<li>Item</ul></article>", "Kept\n\nItem"),
+    ("<main>Kept<section id='related-work'><h2>Other work</h2></section><section id='related-posts'>no</section></main>", "Kept\n\nOther work"),
+    ("<p>Kept<div class=comments><article>no</article></div>", "Kept"),
+    ("<form><p>Kept</form>", "Kept"),
+    ("<title>no</title>Kept", "Kept"),
+])
+def test_ordinary_pages_keep_their_text(spark, html, text):
+    got = main_text.extract_main_text(spark.createDataFrame([(1, "http://h.example/", html)], "page_id long, url string, html string"))
+    assert got.first().text == text
+
+
+def test_long_notices_go_from_every_page(spark):
+    notices = [prose(n) for n in (700, 900)]
+    own = {k: prose(30) for k in range(95)}
+    rows = [(k, f"http://h.example/{k}", f"<body><p>{notices[0]}<p>{text}<p>{notices[1] if k < 50 else ''}") for k, text in own.items()]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # 95 pages are enough to call 700 words a notice, and 50 are too few for 900.
+    assert got == {k: f"{text}\n\n{notices[1]}" if k < 50 else text for k, text in own.items()}
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
     texts = {1: "same", 2: None, 3: "same", 4: "", 5: "é\r\n\r\nx" * 900, 6: "same", 7: "other"}
