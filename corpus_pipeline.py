@@ -13,9 +13,20 @@ from meteospark.llm import decontamination, jobs, line_dedup, mixing, near_dupli
 from meteospark.session import cut_lineage
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows without an id stay."""
-    return docs.join(ids.distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
+#: Benchmark items shorter than this many bytes, such as "42" or "Who wrote it?", stand in too many clean
+#: documents to tell a leak.
+LEAST_ITEM_BYTES = 16
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``(key, text, row)``: ids may repeat or be missing, so every row gets a number, and the numbers are
+    written before several readers rely on them. ``row`` holds all columns, whatever their names."""
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "numbered").select(
+        "key", "row.text", "row")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys.distinct().hint("merge"), "key", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,27 +36,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops lines that many documents share, except in one of them."""
-    thinned = line_dedup.drop_common_lines(docs)
-    return thinned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    others = F.struct(F.lit(True).alias("_row"), *[c for c in docs.columns if c != "text"]).alias("row")
+    thinned = line_dedup.drop_common_lines(docs.select("doc_id", "text", others))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return thinned.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept").select("doc_id"))
+    """Keeps one document of each group of near copies, the first in the table."""
+    rows = _numbered(docs)
+    return _without(rows, near_duplicates.near_duplicates(rows, "key").where("not kept").select("key"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
-    return _without(docs, decontamination.find_items(docs, jobs.table(spark, tables_dir, "benchmark")).select("doc_id"))
+    """Drops documents that contain a benchmark item of ``LEAST_ITEM_BYTES`` or more."""
+    rows = _numbered(docs)
+    items = jobs.table(spark, tables_dir, "benchmark").where(F.octet_length(F.trim("text")) >= LEAST_ITEM_BYTES)
+    return _without(rows, decontamination.find_items(rows, items, "key").select("key"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with the words ``taken`` of each (repeats counted) and
-    their place in the order of the mix (``finish``). Ids may repeat or be missing, so rows are
-    numbered once, and the numbers are written before both sides of the join read them."""
-    rows = cut_lineage(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
-    mixed = mixing.mix(rows, row_key="row_key").where("taken > 0").select("row_key", "taken", "finish")
-    return rows.join(mixed.hint("merge"), "row_key").select(*docs.columns, "taken", "finish")
+    their place in the order of the mix (``finish``), which replace columns of those names."""
+    docs = docs.drop("taken", "finish")
+    rows = _numbered(docs)
+    mixed = mixing.mix(rows.select("key", "row.doc_id", "row.source", "text"), row_key="key").where("taken > 0").select("key", "taken", "finish")
+    return rows.join(mixed.hint("merge"), "key").select("row.*", "taken", "finish")
 
 
 STAGES = [
