@@ -447,7 +447,8 @@ def city_alias_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def climate_clusters_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learning.climate_clusters(climate.monthly_city_climate(_history(spark, tables_dir)))
+    plausible = _history(spark, tables_dir).where(F.size(health.reading_problems()) == 0)
+    return learning.climate_clusters(climate.monthly_city_climate(plausible))
 
 
 def condition_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -218,8 +218,8 @@ TEMPERATURE_BOUNDS = (-90.0, 60.0)
 PERCENT_BOUNDS = (0, 100)
 
 
-def implausible_readings(flat: DataFrame, temperature_bounds=TEMPERATURE_BOUNDS, percent_bounds=PERCENT_BOUNDS) -> DataFrame:
-    """Kept observations with a measure outside its bounds or temp_min above temp_max."""
+def reading_problems(temperature_bounds=TEMPERATURE_BOUNDS, percent_bounds=PERCENT_BOUNDS) -> Column:
+    """What is implausible about an observation: measures outside their bounds, or temp_min above temp_max."""
     lo_t, hi_t = temperature_bounds
     lo_p, hi_p = percent_bounds
 
@@ -229,7 +229,12 @@ def implausible_readings(flat: DataFrame, temperature_bounds=TEMPERATURE_BOUNDS,
     checks = [outside(c, lo_t, hi_t) for c in ["temp", "feels_like", "temp_min", "temp_max"]]
     checks += [outside(c, lo_p, hi_p) for c in ["humidity", "clouds"]]
     checks.append(F.when(F.col("temp_min") > F.col("temp_max"), F.lit("min_above_max")))
-    problems = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def implausible_readings(flat: DataFrame, temperature_bounds=TEMPERATURE_BOUNDS, percent_bounds=PERCENT_BOUNDS) -> DataFrame:
+    """Kept observations with a measure outside its bounds or temp_min above temp_max."""
+    problems = reading_problems(temperature_bounds, percent_bounds)
     return flat.select("run_date", "source_key", "city", "dt", problems.alias("problems")).where(F.size("problems") > 0)
 
 

@@ -78,10 +78,13 @@ def labelled_observations(raw: DataFrame) -> DataFrame:
 
 def condition_classifier(raw: DataFrame, seed: int = 11) -> DataFrame:
     """Train a random forest on observations before the cut-off and predict the condition
-    of later ones; returns (city, dt, actual, predicted) for the later observations."""
+    of later ones; returns (city, dt, actual, predicted) for the later observations. Without
+    observations to learn from there are no predictions, and the table is empty."""
     data = labelled_observations(raw)
     train = data.where(F.col("dt") < TRAIN_BEFORE_EPOCH)
     test = data.where(F.col("dt") >= TRAIN_BEFORE_EPOCH)
+    if train.isEmpty():
+        return test.where(F.lit(False)).select("city", "dt", F.col("label").alias("actual"), F.col("label").alias("predicted"))
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CONDITION_FEATURES, outputCol="features"),

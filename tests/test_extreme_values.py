@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from meteospark.operators import climate, health, observations, parsing, summary
+from meteospark.operators import climate, health, learning, observations, parsing, summary
 from tests.builders import payload, raw_rows
 
 LEAST = -(2**63)
@@ -47,3 +47,9 @@ def test_repeated_members_count_in_every_session(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     kept = raw.selectExpr("run_date", "'k' source_key", "payload")
     assert drift == {("a", "string"), ("b", "null")} and health.normalize_raw_payloads(kept).first().compact_json == '{"a":"x","b":null}'
+
+
+def test_classifier_without_rows_to_learn_from_predicts_nothing(spark):
+    raw = raw_rows(spark, [{"payload": payload(dt_=2_000_000_000, weather=[{"main": "Rain"}])}])
+    got = learning.condition_classifier(raw)
+    assert got.columns == ["city", "dt", "actual", "predicted"] and got.count() == 0
