@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from meteospark.operators import (
     alerts,
     aliases,
+    almanac,
     climate,
+    corrections,
     coverage,
     forecast,
     health,
     history,
+    known,
     landing,
     learning,
     nearest,
@@ -32,7 +35,7 @@ from meteospark.operators import (
     summary,
 )
 from meteospark import session
-from meteospark.plans import backfill, daily_job, incremental, upsert
+from meteospark.plans import backfill, daily_job, incremental, keyed_table
 from meteospark.sinks import partitioned
 from meteospark.sources import raw_zone
 from meteospark.sources.tables import read_table, table_path
@@ -416,9 +419,10 @@ def merge_observation_history(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = union_with_archive(spark, tables_dir)
     archive_part = rows.where(F.col("origin") == history.ARCHIVE_ORIGIN)
     raw_part = rows.where(F.col("origin") == history.RAW_ORIGIN)
-    upsert.merge_into(table, archive_part, history.merge_observation_history)
-    upsert.merge_into(table, raw_part, history.merge_observation_history)
-    return upsert.merge_into(table, raw_part, history.merge_observation_history).select(*history.UNION_COLUMNS)
+    merge = lambda part: keyed_table.merge(table, part, ["city", "dt"], history.merge_observation_history)
+    merge(archive_part)
+    merge(raw_part)
+    return merge(raw_part).select(*history.UNION_COLUMNS)
 
 
 def current_conditions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,7 +434,7 @@ def current_conditions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     months = sorted(r.m for r in flat.select(month.alias("m")).distinct().collect())
     result = None
     for m in months + months[-1:]:
-        result = upsert.merge_into(table, flat.where(month == F.lit(m)), history.current_conditions)
+        result = keyed_table.merge(table, flat.where(month == F.lit(m)), ["source_key"], history.current_conditions)
     if result is None:
         return spark.createDataFrame([], flat.schema)
     return result.select(*history.CURRENT_COLUMNS)
@@ -505,3 +509,26 @@ def backfill_archive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily_job.run_daily_job(raw_responses(spark, tables_dir), root)
     backfill.backfill_archive_days(read_table(spark, tables_dir, "flat_archive"), root)
     return backfill.read_all_days(spark, root, daily_job.SUMMARY).select(*summary.SUMMARY_COLUMNS, "origin")
+
+
+# ---- what was known when, and what the daily tables leave out ---------------------------
+
+def conditions_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known about each requested city at any time. The stored record takes up the history first
+    and then the last week's landings."""
+    table = _out(spark, "known-conditions")
+    rows = session.cut_lineage(known.landed_observations(raw_responses(spark, tables_dir)), "landed-observations")
+    latest = rows.agg(F.max("landed_at")).first()[0] or dt.datetime.now()
+    recent = F.col("landed_at") >= F.lit(latest - dt.timedelta(days=7))
+    keyed_table.merge(table, rows.where(~recent), ["source_key"], known.advances)
+    return known.known_periods(keyed_table.merge(table, rows.where(recent), ["source_key"], known.advances))
+
+
+def summary_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of published summaries that late responses changed."""
+    return corrections.summary_corrections(raw_responses(spark, tables_dir))
+
+
+def city_almanac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wind, pressure, visibility and weather per city and local day."""
+    return almanac.city_almanac(raw_responses(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.text import source_key
 from meteospark.operators.parsing import judge_payloads, spread_for_parsing
+from meteospark.session import cut_lineage
 
 VALUES = ["city", "dt", "temp", "humidity", "clouds"]
 #: Of two observations the one that is greater in these, in this order, is the one to believe.
@@ -31,7 +32,7 @@ def landed_observations(raw: DataFrame) -> DataFrame:
             *_REQUEST, "landed_at", "dt", payload.alias("payload"), F.col("name").alias("city"), "main.temp",
             "main.humidity", F.col("clouds.all").alias("clouds")).select(*COLUMNS)
 
-    rows = observed(spread_for_parsing(landed), F.lit(None).cast("string"))
+    rows = cut_lineage(observed(spread_for_parsing(landed), F.lit(None).cast("string")), "landed-observations")
     reading = F.struct(*VALUES)
     unclear = rows.groupBy(*_REQUEST).agg(F.min(reading).alias("least"), F.max(reading).alias("most")).where(
         "not least <=> most").select(*_REQUEST)

@@ -140,19 +140,19 @@ NARROW_JUDGED_COLUMNS = [
 ]
 
 
-def judge_landed(raw: DataFrame) -> DataFrame:
+def judge_landed(raw: DataFrame, *extra: str) -> DataFrame:
     """Every landed row that has a payload, judged where it is scanned and reduced to
     narrow columns: keys, order fields, a payload fingerprint, the judged fields, and the
-    payload text for rejected rows only (the quarantine keeps it)."""
+    payload text for rejected rows only (the quarantine keeps it). ``extra`` columns pass through."""
     from meteospark.operators.landing import payload_fingerprint, with_source_key
 
     landed = with_source_key(spread_for_parsing(raw.where(F.col("payload").isNotNull()))).select(
         "run_date", "source_key", "requested_city", "object_key", "run_id", "seq", "http_status",
-        "fetched_at", "payload", payload_fingerprint().alias("fp"),
+        "fetched_at", "payload", payload_fingerprint().alias("fp"), *extra,
     )
     judged = judge_payloads(landed)
     return judged.select(
-        *[c for c in NARROW_JUDGED_COLUMNS if c != "payload"],
+        *[c for c in NARROW_JUDGED_COLUMNS if c != "payload"], *extra,
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
     )
 

@@ -12,7 +12,7 @@ from meteospark.operators.climate import exact_avg
 from meteospark.operators.landing import NARROW_COLUMNS, payload_fingerprint
 from meteospark.operators import parsing
 from meteospark.operators.parsing import judge_payloads
-from meteospark.plans import daily_job, upsert
+from meteospark.plans import daily_job, keyed_table, upsert
 from meteospark.sources.tables import table_schema
 
 RAW_COLUMNS = NARROW_COLUMNS[:6] + ["payload", "error", "fetched_at", "landed_at"]
@@ -91,13 +91,13 @@ def _upsert_batches(key: list[str], table: str):
             latest = F.max(F.struct("_batch", *value_cols)).alias("w")
             return rows.groupBy(*key).agg(latest).select(*key, "w._batch", *[f"w.{c}" for c in value_cols])
 
-        upsert.merge_into(table, updates, newest)
+        keyed_table.merge(table, updates, key, newest)
 
     return merge
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame | None:
-    current = upsert.read_current(spark, table)
+    current = keyed_table.read(spark, table)
     return None if current is None else current.drop("_batch")
 
 
