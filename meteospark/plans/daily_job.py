@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteospark.operators import observations, parsing, report, summary
+from meteospark.session import cut_lineage
 from meteospark.sinks import partitioned
 
 REJECTS = "rejects"
@@ -103,7 +104,7 @@ def outputs_from_judged(stored: DataFrame) -> dict[str, DataFrame]:
     """Every published output from the judged latest rows of a set of run dates."""
     numeric = observations.numeric_observations(observations.flatten_observations(parsing.parse_payloads(stored)))
     display = observations.display_table(numeric)
-    figures = summary.daily_figures(numeric)
+    figures = cut_lineage(summary.daily_figures(numeric), "figures")  # one row per date, read by three outputs
     texts = summary.summary_text_from_figures(figures)
     return {
         REJECTS: parsing.reject_bad_payloads(stored),
