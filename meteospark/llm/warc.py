@@ -18,21 +18,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.session import cut_lineage
+from meteospark.sources.storage import file_system, qualified
 
 FRAME_BYTES, BUNDLE_BYTES = 1 << 18, 1 << 27
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "id long, bundle string, frame int, offset long, length long"
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri if re.match(r"[a-z][a-z0-9+.-]*:", uri) else f"file://{uri}")
-
-
 def record(page: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC/1.1 record around an HTTP response; a revisit has its headers only."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -52,7 +48,7 @@ class _Bundle:
 
     def __init__(self, folder: str) -> None:
         self.uri = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        system, path = _open(self.uri)
+        system, path = file_system(self.uri)
         system.create_dir(path.rpartition("/")[0], recursive=True)
         self.out = system.open_output_stream(path, compression=None)
         self.pack = zstandard.ZstdCompressor(level=3)
@@ -101,6 +97,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     without an id are left out: a record needs one. Rows that repeat an id are records of their
     own. Bundles of failed task attempts stay in the folder, but the index never names them.
     """
+    folder = qualified(pages.sparkSession, folder)
     own = pages.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     digests = own.where(F.octet_length("html") >= min_bytes).select("id", F.unhex(F.sha1("html")).alias("digest"))
@@ -144,7 +141,7 @@ def read_records(index: DataFrame) -> DataFrame:
             rows = []
             for bundle, frame, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
                 if bundle != name:
-                    system, path = _open(bundle)
+                    system, path = file_system(bundle)
                     name, file, at = bundle, system.open_input_file(path), None
                     starts = seek_table(file)
                 if frame != at:
