@@ -32,6 +32,7 @@ from meteospark.operators import (
     report,
     report_files,
     sketches,
+    suggestions,
     summary,
 )
 from meteospark import session
@@ -532,3 +533,10 @@ def summary_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_almanac(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wind, pressure, visibility and weather per city and local day."""
     return almanac.city_almanac(raw_responses(spark, tables_dir))
+
+
+def suggest_meant_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city that was probably meant by watch-list entries never found and filter choices that match none."""
+    typed = watchlist_not_found_entries(spark, tables_dir).select(F.col("requested_city").alias("text")).union(
+        read_table(spark, tables_dir, "view_choices").select("choice"))
+    return suggestions.suggest_cities(typed, _history(spark, tables_dir))

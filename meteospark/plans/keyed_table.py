@@ -21,17 +21,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from meteospark.plans.upsert import versions
 from meteospark.session import cut_lineage, delete_folder, release
 
 _BUCKET = "_bucket"
+_VERSION = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, folder: str, complete: bool = True) -> list[int]:
+    """Numbers of the manifests in a folder, ascending; those of stopped merges only if asked for."""
+    root, fs = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_VERSION):
+            success = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if not complete or fs.exists(success):
+                found.append(int(name[len(_VERSION):]))
+    return sorted(found)
 
 
 def manifest(spark: SparkSession, root: str) -> dict | None:
     """The newest complete manifest: number of ``buckets``, ``schema``, and per bucket in use its
     ``merge``, ``rows`` and ``digest``."""
     found = versions(spark, f"{root}/manifests")
-    return json.loads(spark.read.text(f"{root}/manifests/version={found[-1]:08d}").first()[0]) if found else None
+    return json.loads(spark.read.text(f"{root}/manifests/{_VERSION}{found[-1]:08d}").first()[0]) if found else None
 
 
 def _read(spark: SparkSession, root: str, held: dict, wanted: list[str]) -> DataFrame:
@@ -86,5 +107,5 @@ def merge(root: str, updates: DataFrame, key: list[str], reduce: Callable[[DataF
     if parts != old or not numbers:
         line = json.dumps({**held, "parts": parts})
         spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(
-            f"{root}/manifests/version={numbers[-1] + 1 if numbers else 1:08d}")
+            f"{root}/manifests/{_VERSION}{numbers[-1] + 1 if numbers else 1:08d}")
     return _read(spark, root, {**held, "parts": parts}, list(parts))

@@ -12,7 +12,7 @@ from meteospark.operators.climate import exact_avg
 from meteospark.operators.landing import NARROW_COLUMNS, payload_fingerprint
 from meteospark.operators import parsing
 from meteospark.operators.parsing import judge_payloads
-from meteospark.plans import daily_job, keyed_table, upsert
+from meteospark.plans import daily_job, keyed_table
 from meteospark.sources.tables import table_schema
 
 RAW_COLUMNS = NARROW_COLUMNS[:6] + ["payload", "error", "fetched_at", "landed_at"]
@@ -152,8 +152,8 @@ SESSION_GAP = "6 hours"
 def failure_sessions_stream(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Outage sessions per source key: distinct failed fetches (no response or a status
     other than 200) grouped by session windows with a six-hour gap. Session windows keep
-    every session in state and emit complete results, which are stored as a new table
-    version each batch."""
+    every session in state and emit complete results, which replace the stored ones each
+    batch."""
     failures = _dedup_keys(stream.where(F.col("http_status").isNull() | (F.col("http_status") != 200)))
     failures = failures.dropDuplicates(NARROW_COLUMNS + ["_fp"])
     sessions = failures.groupBy(
@@ -164,8 +164,9 @@ def failure_sessions_stream(stream: DataFrame, table: str, checkpoint: str, avai
     ).select("source_key", "session_start", "session_end", "failures")
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_into(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")),
-                          lambda rows: rows.where(F.col("_batch") == batch_id))
+        # Every batch holds all sessions of every key, so its rows replace the stored ones.
+        keyed_table.merge(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), ["source_key"],
+                          lambda rows: rows.where(F.col("_batch") == batch_id).distinct())
 
     return _run(sessions.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, available_now)
 

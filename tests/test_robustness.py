@@ -11,7 +11,7 @@ from meteospark.functions.text import folder_date
 from meteospark.operators.climate import exact_avg
 from meteospark.operators.health import stale_observations
 from meteospark.operators.parsing import judge_payloads
-from meteospark.plans.upsert import merge_into, read_current
+from meteospark.plans import keyed_table
 from meteospark.sinks.partitioned import write_parquet
 
 
@@ -19,10 +19,13 @@ def test_a_merge_after_a_stopped_merge(spark, scratch):
     table = f"{scratch}/table"
     latest = lambda df: df.groupBy("k").agg(F.max("v").alias("v"))
     rows = lambda *r: spark.createDataFrame(list(r), "k int, v int")
-    merge_into(table, rows((1, 1), (2, 1)), latest)
-    rows((9, 9)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=00000002")
-    merge_into(table, rows((2, 5)), latest)
-    assert sorted(map(tuple, read_current(spark, table).collect())) == [(1, 1), (2, 5)]
+    merge = lambda *r: keyed_table.merge(table, rows(*r), ["k"], latest)
+    merge((1, 1), (2, 1))
+    unfinished = spark.createDataFrame([("{}",)], "value string").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.text(f"{table}/manifests/version=00000002")
+    assert sorted(map(tuple, keyed_table.read(spark, table).collect())) == [(1, 1), (2, 1)]
+    merge((2, 5))
+    assert sorted(map(tuple, keyed_table.read(spark, table).collect())) == [(1, 1), (2, 5)]
 
 
 def test_a_large_date_is_written_by_several_tasks(spark, scratch):
