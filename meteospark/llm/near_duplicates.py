@@ -13,9 +13,11 @@ Steps, all over whole tables:
 2. Collection values held by one class only can match nothing, so keys are formed from the
    others. Each key names its most widely linked class as its centre, and all classes that
    share a centre form a group: any two classes with a common key meet in a group.
-3. A group is compared as a matrix of classes by shingles, in blocks of bounded size. A group
-   of many different texts is dealt into blocks that meet in pairs, each pair a unit of work
-   of its own. A unit returns at most one link per class, not its pairs.
+3. A group is compared as a matrix of classes by shingles, in blocks of bounded size that all
+   hold the centre. Two classes linked to the centre are linked through it, so they need not
+   meet. Where a group has several blocks, only the classes that are not linked to its centre
+   then meet all others, again in blocks. A unit returns at most one link per class, not its
+   pairs.
 4. Connected components of the links give the smallest reachable id.
 """
 
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.llm.shingles import constants, mixed, shingle_sets
@@ -106,7 +108,7 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _unit_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by unit, so one unit at a time is held."""
+    """Rows come sorted by unit, so one unit at a time is held. A linked class names the first it reaches."""
     unit, ids, sets = None, [], []
 
     def links() -> pa.RecordBatch:
@@ -145,6 +147,51 @@ def _groups(signatures: DataFrame) -> DataFrame:
     return keys.join(centres, "key").select("centre", "id", "n_shingles").distinct()
 
 
+def _blocks(groups: DataFrame, name: str) -> DataFrame:
+    """``(centre, name)``: the number of blocks of bounded size that hold a group."""
+    return groups.groupBy("centre").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias(name))
+
+
+def _each(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+
+
+def _with_centres(groups: DataFrame) -> DataFrame:
+    """``(id, unit, late)``: every class in one block of its group, and the centre first in each."""
+    centre = F.col("id") == F.col("centre")
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")))
+    return groups.select("id", "centre", (~centre).alias("late"), F.explode(F.when(centre, _each("blocks")).otherwise(own)).alias("block")).select(
+        "id", F.xxhash64("centre", "block").alias("unit"), "late")
+
+
+def _apart(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes of groups of several blocks that are not linked to their centre."""
+    return groups.where("blocks > 1 and id <> centre").join(links.select(F.col("a").alias("id"), F.col("b").alias("centre")), ["id", "centre"], "left_anti")
+
+
+def _with_all(groups: DataFrame, apart: DataFrame) -> DataFrame:
+    """``(id, unit, late)``: units in which every class of ``apart`` meets its whole group."""
+    marked = groups.join(_blocks(apart, "guests"), "centre").join(
+        apart.select("centre", "id", F.lit(True).alias("guest")), ["centre", "id"], "left")
+    place = lambda block, guests: F.struct(block.alias("block"), guests.alias("guests"))
+    block, guests = F.pmod(F.xxhash64("id"), F.col("blocks")), F.pmod(F.xxhash64(F.lit(1), "id"), F.col("guests"))
+    met = F.transform(_each("guests"), lambda g: place(block, g))
+    visits = F.when(F.col("guest"), F.transform(_each("blocks"), lambda b: place(b, guests))).otherwise(F.slice(met, 1, 0))
+    return marked.select("id", "centre", F.explode(F.array_union(met, visits)).alias("at")).select(
+        "id", F.xxhash64("centre", "at.block", "at.guests").alias("unit"), F.lit(True).alias("late"))
+
+
+def _links(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """``(a, b)``: the links found in the units, at most one for each class and unit."""
+    # A merge join at every size: texts are the larger side, and the other grows with them.
+    units = dealt.groupBy("id").agg(F.collect_set(F.struct("unit", "late")).alias("units")).hint("merge")
+    packed = texts.join(units, "id").dropDuplicates(["id"]).select("id", "text", "units").mapInArrow(
+        _packed_sets, "id long, shingles binary, units array<struct<unit: long, late: boolean>>")
+    return packed.select(F.inline("units"), "id", "shingles").repartition("unit").sortWithinPartitions(
+        "unit", "late", "id").select("unit", "id", "shingles").mapInArrow(_unit_links, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -161,19 +208,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     holders = cut_lineage(classes.select(F.col("first").alias("id")), "classes")
     groups = cut_lineage(_groups(signed.join(holders, "id", "left_semi").dropDuplicates(["id"])), "groups")
 
-    sizes = groups.groupBy("centre").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_except(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.array("own")))).alias("other")
-    dealt = cut_lineage(groups.join(sizes, "centre").withColumn("own", own).select("centre", "id", "own", other).select(
-        "id", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("unit")), "units")
-    # A merge join at every size: texts are the larger side, and the other grows with them.
-    units = dealt.groupBy("id").agg(F.collect_set("unit").alias("units")).hint("merge")
-    packed = texts.join(units, "id").dropDuplicates(["id"]).select("id", "text", "units").mapInArrow(
-        _packed_sets, "id long, shingles binary, units array<long>")
-    links = packed.select(F.explode("units").alias("unit"), "id", "shingles").repartition("unit").sortWithinPartitions(
-        "unit", "id").mapInArrow(_unit_links, "a long, b long")
+    groups = cut_lineage(groups.join(_blocks(groups, "blocks"), "centre"), "dealt")
+    links = cut_lineage(_links(texts, _with_centres(groups)), "links")
+    apart = cut_lineage(_apart(groups, links), "apart")
+    if not apart.isEmpty():
+        links = links.union(_links(texts, _with_all(groups, apart)))
     components = connected_components(links)
 
     named = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(

@@ -66,6 +66,22 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert len(got) == len(rows)
 
 
+def test_large_groups_grow_in_proportion(spark, monkeypatch):
+    """Copies linked to their centre meet in one block each, however many there are."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_CLASSES", 10)
+    groups = spark.range(400).selectExpr("0L as centre", "id", "100L as n_shingles", "40L as blocks")
+    first = near_duplicates._with_centres(groups)
+    assert first.count() == 399 + 40 and first.where("not late").count() == 40
+    links = spark.range(1, 397).selectExpr("id as a", "0L as b")
+    apart = near_duplicates._apart(groups, links)
+    assert sorted(r.id for r in apart.collect()) == [397, 398, 399]
+    units = {}
+    for r in near_duplicates._with_all(groups, apart).collect():
+        units.setdefault(r.unit, set()).add(r.id)
+    assert all(set(range(400)) == set().union(*(u for u in units.values() if i in u)) for i in (397, 398, 399))
+    assert sum(map(len, units.values())) <= 400 + 3 * 40
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, "a b")], "doc_id long, text string")
     got = sorted(((r.doc_id, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()), key=str)
