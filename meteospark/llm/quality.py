@@ -1,9 +1,10 @@
 """Text quality from supervised subword embeddings.
 
-Every word and every run of three and four bytes has a learned vector in a hashed table. A
+Every word and every run of three and four characters has a learned vector in a hashed table. A
 document is the mean of its vectors, and a softmax over two classes reads its quality from
 that mean. Vectors and output weights are trained together by stochastic gradient descent.
-Since the output is linear in the mean, scoring needs one number per hash bucket.
+Since the output is linear in the mean, scoring needs one number per hash bucket. Very long texts
+are read in stretches that end at white space, and runs do not cross those ends.
 """
 
 from __future__ import annotations
@@ -16,29 +17,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.shingles import constants, pieces, text_bytes, words
+from meteospark.llm.shingles import constants, small_pieces, text_bytes, words
 
 BITS, WIDTH, RATE = 15, 8, 2.0
 #: Gradient steps at least; few labelled rows are passed more often, but all at least 5 times.
 STEPS = 20_000
 #: Labelled rows that the model is trained on at most, chosen by a hash of the id.
 TRAINING_ROWS = 4000
-_GRAM = constants(41, 2).astype(np.uint32) | np.uint32(1)
+_PLACE = constants(41, 4).astype(np.uint32) | np.uint32(1)
+
+
+def _characters(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of each character as one number, and the place of its first byte."""
+    start = np.flatnonzero((text & 0xC0) != 0x80)
+    size = np.diff(np.append(start, len(text)))
+    code = text[start].astype(np.uint32)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(size > k)
+        code[longer] |= text[start[longer] + k].astype(np.uint32) << np.uint32(8 * k)
+    return code, start
 
 
 def _buckets(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and row of every word and byte run of a piece."""
-    low, n = rows[0], len(rows) - 1
-    text = data[low : rows[-1]].astype(np.uint32)
+    """Bucket and row of every word and character run of a piece."""
     value, counts = words(data, rows)
-    found, owner = [(value >> np.uint64(64 - BITS)).astype(np.int64)], [np.repeat(np.arange(n), counts)]
-    row = np.repeat(np.arange(n), np.diff(rows))
-    for k, factor in zip((3, 4), _GRAM):
-        if len(text) >= k:
-            last = len(text) - k + 1
-            gram = sum((text[i : last + i] << np.uint32(8 * i) for i in range(1, k)), text[:last])
+    found, owner = [(value >> np.uint64(64 - BITS)).astype(np.int64)], [np.repeat(np.arange(len(rows) - 1), counts)]
+    code, start = _characters(data[rows[0] : rows[-1]])
+    row = np.searchsorted(rows - rows[0], start, "right") - 1
+    for k in (3, 4):
+        if len(code) >= k:
+            last = len(code) - k + 1
+            gram = sum((code[i : last + i] * _PLACE[i] for i in range(1, k)), code[:last] * _PLACE[0])
+            gram = (gram ^ (gram >> np.uint32(15))) * _PLACE[k - 1]
             same = row[:last] == row[k - 1 :]
-            found.append((gram[same] * factor >> np.uint32(32 - BITS)).astype(np.int64))
+            found.append((gram[same] >> np.uint32(32 - BITS)).astype(np.int64))
             owner.append(row[:last][same])
     return np.concatenate(found), np.concatenate(owner)
 
@@ -48,8 +60,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, rows = text_bytes(batch.column(0))
         for k in range(len(batch)):
             total = np.zeros(1 << BITS, np.int64)
-            for a, b in pieces(rows[k : k + 2]):
-                total += np.bincount(_buckets(data, rows[k : k + 2])[0], minlength=1 << BITS)
+            for _, part in small_pieces(data, rows[k : k + 2]):
+                total += np.bincount(_buckets(data, part)[0], minlength=1 << BITS)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([used], pa.list_(pa.int32())), pa.array([total[used]], pa.list_(pa.int32())), batch.column(1).slice(k, 1)],
@@ -103,12 +115,13 @@ def score(docs: DataFrame, model: np.ndarray, id_col: str = "doc_id", text_col:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            raw = []
-            for a, b in pieces(offsets):
-                bucket, row = _buckets(data, offsets[a : b + 1])
-                total = np.maximum(np.bincount(row, minlength=b - a), 1)
-                raw.append(np.bincount(row, model[bucket], b - a) / total + model[-1])
-            value = 1 / (1 + np.exp(-np.concatenate(raw))) if raw else np.zeros(0)
+            total, raw = np.zeros(len(batch)), np.zeros(len(batch))
+            for first, part in small_pieces(data, offsets):
+                bucket, row = _buckets(data, part)
+                own = slice(first, first + len(part) - 1)
+                total[own] += np.bincount(row, minlength=len(part) - 1)
+                raw[own] += np.bincount(row, model[bucket], len(part) - 1)
+            value = 1 / (1 + np.exp(-raw / np.maximum(total, 1) - model[-1]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(value)], names=[id_col, "score"])
 
     return docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")).mapInArrow(

@@ -71,6 +71,30 @@ def pieces(rows: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def stretches(data: np.ndarray, low: int, high: int) -> Iterator[tuple[int, int]]:
+    """Cuts one long text at white space into stretches of about a piece."""
+    while low < high:
+        cut, size = high, PIECE
+        while low + size < high:
+            if len(gaps := np.flatnonzero(SPACE[data[low + size // 2 : low + size]])):
+                cut = low + size // 2 + int(gaps[-1]) + 1
+                break
+            size *= 2
+        yield low, cut
+        low = cut
+
+
+def small_pieces(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The first row and the row offsets of each piece; a very long text comes in several stretches,
+    for sums that can be added up."""
+    for first, last in pieces(rows):
+        if rows[last] - rows[first] > 2 * PIECE:
+            for low, high in stretches(data, int(rows[first]), int(rows[last])):
+                yield first, np.array([low, high])
+        else:
+            yield first, rows[first : last + 1]
+
+
 def spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last byte of every word; words end where a row ends."""
     solid = ~SPACE[data]
@@ -103,16 +127,7 @@ def words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if high - low <= 2 * PIECE or len(rows) > 2:
         value, begin = _word_hashes(data[low:high], rows[:-1] - low)
         return value, np.diff(np.searchsorted(begin, rows - low))
-    parts = []
-    while low < high:  # one long text, cut at white space
-        cut, size = high, PIECE
-        while low + size < high:
-            if len(gaps := np.flatnonzero(SPACE[data[low + size // 2 : low + size]])):
-                cut = low + size // 2 + int(gaps[-1]) + 1
-                break
-            size *= 2
-        parts.append(_word_hashes(data[low:cut], np.zeros(1, np.int64))[0])
-        low = cut
+    parts = [_word_hashes(data[a:b], np.zeros(1, np.int64))[0] for a, b in stretches(data, low, high)]
     value = np.concatenate(parts)
     return value, np.array([len(value)])
 

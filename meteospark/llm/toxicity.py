@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.shingles import LOWER, pieces, text_bytes
+from meteospark.llm.shingles import LOWER, small_pieces, text_bytes
 from meteospark.session import cut_lineage, release
 
 INSULTS = "idiot moron stupid dumb loser scum trash garbage pathetic worthless disgusting clown jerk creep freak"
@@ -69,45 +69,53 @@ def _words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begin, end - begin + 1, np.searchsorted(starts, begin, "right") - 1
 
 
+def _counts(text: np.ndarray, rows: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """Per row of a piece the numbers of insults, learned stems, either of them, such words near a
+    second person, capitals, punctuation marks, veiled words and words."""
+    begin, size, row = _words(text, rows[:-1])
+    of_words = lambda mark: np.bincount(row[mark], minlength=len(rows) - 1)
+    of_bytes = lambda mark: np.diff(np.concatenate(([0], np.cumsum(mark[text])))[rows])
+    insult = _in(_INSULTS, _codes(text, begin, size, 7))
+    learned = np.zeros(len(begin), bool)
+    for width in STEM_BYTES:
+        learned |= _in(lexicon, _codes(text, begin, size, width))
+    bad = insult | learned
+    you = np.concatenate(([0], np.cumsum(_in(_YOU, _codes(text, begin, size, 7)))))
+    at = np.arange(len(begin))
+    first, end = (np.searchsorted(row, row, side) for side in ("left", "right"))
+    near = bad & (you[np.minimum(at + NEAR + 1, end)] > you[np.maximum(at - NEAR, first)])
+    after = text[np.minimum(begin + size, len(text) - 1)]
+    next_to = np.append(begin[1:] - begin[:-1] - size[:-1] == 1, False)[: len(begin)] & (at + 1 < end)
+    digits = np.concatenate(([0], np.cumsum(_DIGIT[text])))
+    within = digits[begin + size] - digits[begin]
+    veiled = (_VEIL[after] & next_to) | ((within > 0) & (within < size))
+    return np.stack([of_words(insult), of_words(learned), of_words(bad), of_words(near), of_bytes(_CAPITAL),
+                     of_bytes(_PUNCTUATION), of_words(veiled), of_words(slice(None))], axis=1)
+
+
 def features(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
-    """A row of numbers for each text; empty texts have zeros."""
+    """A row of numbers for each text; empty texts have zeros. A very long text is counted in stretches
+    that end at white space, and a second person counts for its own stretch."""
     data, rows = text_bytes(column)
-    out = []
-    for a, b in pieces(rows):
-        low, high, n = rows[a], rows[b], b - a
-        text, starts = data[low:high], rows[a:b] - low
-        begin, size, row = _words(text, starts)
-        total = np.maximum(np.bincount(row, minlength=n), 1)
-        chars = np.maximum(np.diff(rows[a : b + 1]), 1)
-        of_words = lambda mark: np.bincount(row[mark], minlength=n)
-        running = lambda mark: np.diff(np.concatenate(([0], np.cumsum(mark[text])))[rows[a : b + 1] - low]) / chars
-        code = _codes(text, begin, size, 7)
-        insult = _in(_INSULTS, code)
-        learned = np.zeros(len(begin), bool)
-        for width in STEM_BYTES:
-            learned |= _in(lexicon, _codes(text, begin, size, width))
-        bad = insult | learned
-        you = np.concatenate(([0], np.cumsum(_in(_YOU, code))))
-        at = np.arange(len(begin))
-        near = bad & (you[np.minimum(at + NEAR + 1, len(at))] > you[np.maximum(at - NEAR, 0)])
-        after = text[np.minimum(begin + size, len(text) - 1)]
-        next_to = np.append(begin[1:] - begin[:-1] - size[:-1] == 1, False) if len(begin) else np.zeros(0, bool)
-        digits = np.concatenate(([0], np.cumsum(_DIGIT[text])))
-        within = digits[begin + size] - digits[begin]
-        veiled = (_VEIL[after] & next_to) | ((within > 0) & (within < size))
-        out.append(np.stack([
-            of_words(insult) / total, of_words(learned) / total, np.log1p(of_words(bad)), of_words(near) / total,
-            running(_CAPITAL), running(_PUNCTUATION), of_words(veiled) / total, np.log1p(of_words(slice(None)))], axis=1))
-    return np.concatenate(out) if out else np.zeros((0, 8))
+    total = np.zeros((len(rows) - 1, 8))
+    for first, part in small_pieces(data, rows):
+        total[first : first + len(part) - 1] += _counts(data[part[0] : part[-1]], part - part[0], lexicon)
+    insult, learned, bad, near, capitals, marks, veiled, words = total.T
+    of_words, of_bytes = np.maximum(words, 1), np.maximum(np.diff(rows), 1)
+    return np.stack([insult / of_words, learned / of_words, np.log1p(bad), near / of_words,
+                     capitals / of_bytes, marks / of_bytes, veiled / of_words, np.log1p(words)], axis=1)
 
 
 def _stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, rows = text_bytes(batch.column(0))
         for k in range(len(batch)):
-            text = data[rows[k] : rows[k + 1]]
-            begin, size, _ = _words(text, np.zeros(1, np.int64))
-            code = np.unique(np.concatenate([_codes(text, begin, size, w) for w in STEM_BYTES])) if len(begin) else np.zeros(0, np.uint64)
+            found = [np.zeros(0, np.uint64)]
+            for _, part in small_pieces(data, rows[k : k + 2]):
+                text = data[part[0] : part[-1]]
+                begin, size, _ = _words(text, np.zeros(1, np.int64))
+                found += [np.unique(_codes(text, begin, size, w)) for w in STEM_BYTES if len(begin)]
+            code = np.unique(np.concatenate(found))
             same = lambda c: pa.array(np.full(len(code), batch.column(c)[k].as_py()), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), same(1), same(2)], names=["stem", "label", "half"])
 
@@ -204,7 +212,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             x = np.where(half[:, None] == 0, *(features(batch.column(0), crossed[h]) for h in (0, 1)))
             yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
 
-    table = rows.mapInArrow(measured, "x array<double>, label long").toPandas().sort_values("x", key=lambda c: c.map(tuple))
+    table = rows.mapInArrow(measured, "x array<double>, label long").toPandas()
+    # Equal features fall into the same folds in every run, whatever order rows arrive in.
+    table = table.iloc[sorted(range(len(table)), key=lambda k: (tuple(table.x[k]), table.label[k]))]
     release(rows)
     x = np.array(table.x.tolist()).reshape(-1, 8)
     y = table.label.to_numpy(dtype=float)
