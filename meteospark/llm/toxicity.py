@@ -16,29 +16,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.shingles import LOWER, small_pieces, text_bytes
+from meteospark.llm.shingles import LOWER, constants, small_pieces, text_bytes
 from meteospark.session import cut_lineage, release
 
-INSULTS = "idiot moron stupid dumb loser scum trash garbage pathetic worthless disgusting clown jerk creep freak"
+#: Insults in English, German, French and Spanish.
+INSULTS = (
+    "idiot moron stupid dumb loser scum trash garbage pathetic worthless disgusting clown jerk creep freak "
+    "dumm dummkopf trottel depp versager abschaum erbärmlich wertlos widerlich blöd schwachkopf "
+    "imbécile stupide crétin abruti débile minable pathétique ordure dégoûtant bouffon raclure "
+    "idiota imbécil estúpido estúpida tonto tonta basura escoria patético patética inútil asqueroso payaso cretino")
 SECOND_PERSON = "you your yours yourself du dich dir dein deine ihr euch tu te toi ton vous votre tú ti usted ustedes vosotros"
 #: Labelled rows that the model is fitted on at most, chosen by a hash of the id.
 TRAINING_ROWS = 10_000
-STEM_BYTES = (4, 6)
+#: Lengths of learned stems; a shorter word is its own stem.
+STEM_BYTES = (4, 6, 9, 12)
+#: Toxic texts that must hold a stem before it is learned.
+LEAST_TEXTS = 3
 NEAR = 5
 
 _PART = np.zeros(256, bool)  # bytes of words: letters, digits and all of non-ASCII characters
 _PART[[*b"0123456789", *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 _DIGIT, _CAPITAL, _VEIL = (np.isin(np.arange(256), list(s)) for s in (b"0123456789", bytes(range(65, 91)), b"@$*!#"))
 _PUNCTUATION = ~_PART & (np.arange(256) > 32)
+_FACTOR = constants(31, 1)[0]
 
 
 def _codes(data: np.ndarray, begin: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
-    """The first ``width`` bytes of each word as one number."""
-    code = np.zeros(len(begin), np.uint64)
+    """A hash of the first ``width`` bytes of each word."""
+    code = np.full(len(begin), width, np.uint64)
     for k in range(width):
         byte = LOWER[data[np.minimum(begin + k, len(data) - 1)]].astype(np.uint64)
-        code |= np.where(size > k, byte, 0).astype(np.uint64) << np.uint64(8 * k)
-    return code | np.uint64(width << 56)
+        code = code * _FACTOR + np.where(size > k, byte, 0).astype(np.uint64)
+    return code
 
 
 def _code_list(text: str, width: int) -> np.ndarray:
@@ -196,13 +205,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     counts = rows.groupBy("half", "label").count().toPandas()
     stems = rows.mapInArrow(_stems, "stem long, label long, half long").groupBy("stem").agg(
         *[F.count_if((F.col("label") == y) & (F.col("half") == h)).alias(f"n{y}{h}") for y in (0, 1) for h in (0, 1)]).where(
-        "n10 + n11 >= 3 and n10 + n11 > n00 + n01").toPandas()
+        f"n10 + n11 >= {LEAST_TEXTS} and n10 + n11 > n00 + n01").toPandas()
 
     def lexicon(halves: tuple[int, ...]) -> np.ndarray:
         total = lambda y: counts[(counts.label == y) & counts.half.isin(halves)]["count"].sum()
         toxic, clean = (sum(stems[f"n{y}{h}"] for h in halves) for y in (1, 0))
         odds = np.log((toxic + 0.5) / (total(1) + 1)) - np.log((clean + 0.5) / (total(0) + 1))
-        return np.sort(stems.stem[(toxic >= 3) & (odds > 2.5)].to_numpy().astype(np.int64).view(np.uint64))
+        return np.sort(stems.stem[(toxic >= LEAST_TEXTS) & (odds > 2.5)].to_numpy().astype(np.int64).view(np.uint64))
 
     crossed = {h: lexicon((1 - h,)) for h in (0, 1)}
 
