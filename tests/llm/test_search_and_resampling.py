@@ -94,6 +94,16 @@ def test_resampling_follows_its_rule(spark, monkeypatch):
         assert {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in got.collect()} == plain_sample(docs, target)
 
 
+def test_resampling_reads_every_piece_of_a_large_batch(spark):
+    rng = random.Random(13)
+    docs = [(i, prose(rng, 30) + " " * 25_000) for i in range(300)]
+    target = [prose(rng, 30) for _ in range(20)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    assert sum(len(text.encode()) for _, text in docs) > 1.5 * resampling.PIECE
+    got = resampling.resample(frame, spark.createDataFrame([(t,) for t in target], "text string"))
+    assert {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in got.collect()} == plain_sample(docs, target)
+
+
 def test_resampling_of_empty_tables_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b " * 20), (1, "a c " * 20), (1, "a c " * 20), (2, None)], "doc_id long, text string")
     got = resampling.resample(docs, docs.limit(0), percent=50).collect()
