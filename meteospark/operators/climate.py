@@ -135,15 +135,15 @@ def humidity_cloud_correlation(history: DataFrame, min_pairs: int = 10) -> DataF
     and cloud cover; null when either has no variance."""
     pairs = history.where(F.col("humidity").isNotNull() & F.col("clouds").isNotNull())
     h, c = F.col("humidity").cast("double"), F.col("clouds").cast("double")
-    return pairs.groupBy("city").agg(
+    groups = pairs.groupBy("city").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr(h, c).alias("_r"),
+        F.covar_pop(h, c).alias("_hc"),
         F.var_pop(h).alias("_vh"),
         F.var_pop(c).alias("_vc"),
-    ).where(F.col("pairs") >= min_pairs).select(
-        "city", "pairs",
-        F.when((F.col("_vh") > 0) & (F.col("_vc") > 0), F.col("_r")).alias("correlation"),
-    )
+    ).where(F.col("pairs") >= min_pairs)
+    # F.corr fails for a city without variance, so the coefficient is put together here.
+    r = F.col("_hc") / (F.sqrt("_vh") * F.sqrt("_vc"))
+    return groups.select("city", "pairs", F.when((F.col("_vh") > 0) & (F.col("_vc") > 0), r).alias("correlation"))
 
 
 def fill_missing_city_days(daily: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from meteospark.operators import landing, observations, parsing, summary
+from meteospark.operators import climate, landing, observations, parsing, summary
 from tests.builders import BASE_TIME, payload, raw_rows
 
 
@@ -157,3 +157,9 @@ def test_empty_inputs_give_typed_empty_outputs(spark):
         assert out.count() == 0
         assert dict(out.dtypes)["avg_temp"] == "double" and dict(out.dtypes)["hottest_city"] == "string"
         assert summary.summary_text(numeric).count() == 0
+
+
+def test_correlation_is_null_without_variance(spark):
+    rows = [("still", 50, 10 + k) for k in range(10)] + [("clear", 50 + k, 0) for k in range(10)] + [("wet", 50 + k, 2 * k) for k in range(10)]
+    found = climate.humidity_cloud_correlation(spark.createDataFrame(rows, "city string, humidity long, clouds long")).collect()
+    assert {(r.city, r.pairs, r.correlation and round(r.correlation, 12)) for r in found} == {("still", 10, None), ("clear", 10, None), ("wet", 10, 1.0)}
