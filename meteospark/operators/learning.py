@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.jsonpayload import field, is_string_type, parse_single_value, type_name
 from meteospark.operators.landing import payload_fingerprint
 from meteospark.operators.parsing import judge_payloads, spread_for_parsing
+from meteospark.session import cut_lineage
 
 PROFILE_MEASURES = ["mean_temp", "mean_humidity", "mean_clouds"]
 
@@ -80,7 +81,8 @@ def condition_classifier(raw: DataFrame, seed: int = 11) -> DataFrame:
     """Train a random forest on observations before the cut-off and predict the condition
     of later ones; returns (city, dt, actual, predicted) for the later observations. Without
     observations to learn from there are no predictions, and the table is empty."""
-    data = labelled_observations(raw)
+    # Fitting reads its rows many times, so payloads are judged once and the narrow rows stored.
+    data = cut_lineage(labelled_observations(raw), "labelled")
     train = data.where(F.col("dt") < TRAIN_BEFORE_EPOCH)
     test = data.where(F.col("dt") >= TRAIN_BEFORE_EPOCH)
     if train.isEmpty():
