@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +38,23 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return query
 
 
+def _adaptive(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` with adaptive execution, which Spark switches off for streams. Without it every
+    small shuffle has a task per partition, and each of those tasks may write a file into every
+    bucket of a merged table. The batch itself is planned before, so its state is dealt as ever."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get("spark.sql.adaptive.enabled")
+        conf.set("spark.sql.adaptive.enabled", "true")
+        try:
+            write(batch, batch_id)
+        finally:
+            conf.set("spark.sql.adaptive.enabled", before)
+
+    return write_batch
+
+
 def _dedup_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("_fp", payload_fingerprint())
 
@@ -71,7 +90,7 @@ def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, availabl
         landed = spark.read.schema(table_schema("raw_responses")).parquet(raw_log).where(in_touched)
         daily_job.publish_judged(parsing.choose_latest(judged, landed), root, touched)
 
-    return _run(stream.writeStream.foreachBatch(publish_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(_adaptive(publish_batch)), checkpoint, available_now)
 
 
 def read_published_summary(spark: SparkSession, root: str) -> DataFrame:

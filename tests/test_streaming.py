@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +107,16 @@ def test_failure_sessions_gap_rule(spark, scratch):
     _replay(spark, raw, scratch, lambda s: landings.failure_sessions_stream(s, f"{scratch}/t", f"{scratch}/cp"))
     got = sorted((r.session_start, r.session_end, r.failures) for r in landings.read_upserted(spark, f"{scratch}/t").collect())
     assert got == [(times[0], times[1], 2), (times[2], times[2], 1), (times[3], times[3], 1)]
+
+
+@pytest.mark.parametrize("start, table", [
+    (landings.daily_summary_stream, "_judged"),
+])
+def test_a_batch_writes_one_file_per_folder(spark, scratch, start, table):
+    # Made-up answers that are observations and failures at once, so every stream keeps them.
+    rows = [{"requested_city": f"City {k}", "seq": k, "http_status": 502,
+             "payload": f'{{"name": "City {k}", "dt": 1735700000, "main": {{"temp": {k % 30}}}}}'} for k in range(200)]
+    raw_rows(spark, rows).repartition(6).write.parquet(f"{scratch}/incoming/all")
+    start(landings.raw_stream(spark, f"{scratch}/incoming/*"), f"{scratch}/t", f"{scratch}/cp")
+    files = Counter(os.path.dirname(f) for f in glob.glob(f"{scratch}/t/{table}/**/part-*", recursive=True))
+    assert files and set(files.values()) == {1}
