@@ -146,7 +146,7 @@ def hourly_window_means_stream(stream: DataFrame, table: str, checkpoint: str, a
         "city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "observations", "mean_temp"
     )
     sink = _upsert_batches(["city", "window_start"], table)
-    return _run(windows.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _run(windows.writeStream.outputMode("update").foreachBatch(_adaptive(sink)), checkpoint, available_now)
 
 
 CURRENT_STREAM_COLUMNS = ["source_key", "run_date", "seq", "city", "dt", "temp", "humidity", "clouds"]
