@@ -161,7 +161,7 @@ def current_conditions_stream(stream: DataFrame, table: str, checkpoint: str, av
         "source_key", "w.run_date", "w.seq", "w.city", "w.dt", "w.temp", "w.humidity", "w.clouds"
     )
     sink = _upsert_batches(["source_key"], table)
-    return _run(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _run(state.writeStream.outputMode("update").foreachBatch(_adaptive(sink)), checkpoint, available_now)
 
 
 # Failures of one key further apart than this start a new outage session.
