@@ -187,7 +187,7 @@ def failure_sessions_stream(stream: DataFrame, table: str, checkpoint: str, avai
         keyed_table.merge(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), ["source_key"],
                           lambda rows: rows.where(F.col("_batch") == batch_id).distinct())
 
-    return _run(sessions.writeStream.outputMode("complete").foreachBatch(replace), checkpoint, available_now)
+    return _run(sessions.writeStream.outputMode("complete").foreachBatch(_adaptive(replace)), checkpoint, available_now)
 
 
 def dedup_landings_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -113,6 +113,7 @@ def test_failure_sessions_gap_rule(spark, scratch):
     (landings.daily_summary_stream, "_judged"),
     (landings.hourly_window_means_stream, "parts"),
     (landings.current_conditions_stream, "parts"),
+    (landings.failure_sessions_stream, "parts"),
 ])
 def test_a_batch_writes_one_file_per_folder(spark, scratch, start, table):
     # Made-up answers that are observations and failures at once, so every stream keeps them.
