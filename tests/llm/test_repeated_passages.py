@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from meteospark.llm import repeated_passages
@@ -56,3 +57,14 @@ def test_empty_tables_and_tables_of_two_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (2, "x a b c")], "id int, body string")
     got = repeated_passages.drop_repeated_passages(docs, "id", "body", min_words=3)
     assert sorted(map(tuple, got.collect())) == [(1, "a b c d", 4, 0), (2, "x", 4, 3)]
+
+
+def test_only_suffixes_that_may_repeat_grow_branches(monkeypatch):
+    words = np.random.default_rng(1).integers(0, 1 << 32, 20_000, np.uint64)
+    words[15_000:15_040] = words[100:140]
+    grown, branches = [], repeated_passages.branches
+    monkeypatch.setattr(repeated_passages, "branches", lambda words, depth: grown.append(len(words)) or branches(words, depth))
+    at = np.arange(len(words) - 12)
+    lost = repeated_passages._repeated(words, at, at // 10_000, 13)
+    assert np.flatnonzero(lost).tolist() == list(range(15_000, 15_028))
+    assert sum(grown) < 2_000
