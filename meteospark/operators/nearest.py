@@ -21,13 +21,16 @@ PLAUSIBLE_TEMP = (-90.0, 60.0)
 
 def document_places(kept: DataFrame) -> DataFrame:
     """``(source_key, lat, lon)``: the place in each key's document of the greatest run date that
-    has one. Longitude 180 becomes -180, and poles have longitude 0."""
+    has one. Longitude 180 becomes -180, and poles have longitude 0.
+
+    The members leave through a one-row generator, which Catalyst does not push filters below, so
+    each payload is parsed once and not again for every condition on its place."""
     accept_repeated_members(kept)
     docs = kept.select("run_date", "source_key", parse_wrapped("payload").alias("w")).select(
         "run_date", "source_key", unwrap_single_value(F.col("w")).alias("doc"))
     members = docs.select("run_date", "source_key", *[field(F.col("doc"), f"$.coord.{m}").alias(m) for m in ("lat", "lon")])
-    typed = members.where(is_number_type(type_name(F.col("lat"))) & is_number_type(type_name(F.col("lon")))).select(
-        "run_date", "source_key", *[F.try_variant_get(m, "$", "double").alias(m) for m in ("lat", "lon")])
+    number = lambda m: F.when(is_number_type(type_name(F.col(m))), F.try_variant_get(m, "$", "double"))
+    typed = members.select(F.inline(F.array(F.struct("run_date", "source_key", number("lat").alias("lat"), number("lon").alias("lon")))))
     lat, lon = F.col("lat"), F.col("lon")
     latest = typed.where(lat.between(-90, 90) & lon.between(-180, 180)).groupBy("source_key").agg(
         F.max(F.struct("run_date", "lat", "lon")).alias("p"))
