@@ -97,3 +97,10 @@ def test_a_long_text_has_the_hashes_of_its_words():
     some, counts = words(*text_bytes(pa.array(["w0 w1", f"w{PIECE // 2 - 1}"])))
     assert len(long) == PIECE // 2 and counts.tolist() == [2, 1]
     assert np.array_equal(long[[0, 1, -1]], some) and len(np.unique(long)) == len(long)
+
+
+def test_texts_without_a_group_are_not_shuffled(spark):
+    texts = spark.range(20_000).selectExpr("id - 10000 AS id", "'text' AS text")
+    wanted = texts.where("id % 100 = 0").select("id")
+    got = {r.id for r in near_duplicates._without_most_others(texts, wanted).collect()}
+    assert {r.id for r in wanted.collect()} <= got and len(got) < 250
