@@ -209,6 +209,17 @@ def test_long_notices_go_from_every_page(spark):
     assert got == {k: f"{text}\n\n{notices[1]}" if k < 50 else text for k, text in own.items()}
 
 
+def test_blocks_go_only_if_they_repeat_as_a_whole(spark):
+    words = prose(20).split()
+    whole, start, end = (" ".join(part) for part in (words, words[:13], words[8:]))
+    own = {k: prose(15) for k in range(12)}
+    # Pages share the start or the end of the block of page 0, which overlap, but none has all of it.
+    rows = [(0, "http://h.example/0", f"<p>{own[0]}<p>{whole}")]
+    rows += [(k, f"http://h.example/{k}", f"<p>{own[k]}<p>{start if k % 2 else end}") for k in range(1, 12)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == own | {0: f"{own[0]}\n\n{whole}"}
+
+
 def test_archives_round_trip(spark, monkeypatch):
     monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
     texts = {1: "same", 2: None, 3: "same", 4: "", 5: "é\r\n\r\nx" * 900, 6: "same", 7: "other"}
