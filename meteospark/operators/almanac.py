city_almanac: drop documents without a date after storing them

Symptom: reading the documents cost far more JVM time than judging them, though each has few members to read.
Evidence: the filter on the local date was pushed below the JSON parse, so its condition parsed every payload several more times.
Fix: the date is null outside the years 1 to 9999, and such rows are dropped from the stored narrow table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1537 -> 645 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 119 -> 38 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 8358 -> 2860 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.80 GB, longest task 188 -> 60 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1590 -> 679 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 122 -> 40 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -23,7 +23,9 @@ def _conditions(doc: Column) -> Column:
 
 
 def landed_weather(raw: DataFrame) -> DataFrame:
-    """One narrow row for each different valid document ever landed, with its local calendar date."""
+    """One narrow row for each different valid document ever landed, with its local calendar date, which is null
+    outside the years 1 to 9999. Rows without a date are best dropped once the table is stored: a filter on the
+    date before that is pushed below the parse and parses every payload again."""
     valid = judge_payloads(spread_for_parsing(raw.where(F.col("payload").isNotNull()).select("payload"))).where("reason is null")
     docs = valid.select("name", "dt", payload_fingerprint().alias("fp"), parse_wrapped("payload").alias("w")).select(
         "name", "dt", "fp", unwrap_single_value(F.col("w")).alias("doc"))
@@ -32,15 +34,15 @@ def landed_weather(raw: DataFrame) -> DataFrame:
     zone = F.when(is_integer_type(type_name(F.col("zone"))), F.try_variant_get("zone", "$", "bigint"))
     numbers = [F.when(is_number_type(type_name(F.col(m))), F.try_variant_get(m, "$", "double")).alias(m) for m in _NUMBERS]
     rows = members.select("name", "dt", "fp", "conditions", F.try_add("dt", F.coalesce(zone, F.lit(0))).alias("local"), *numbers)
-    return rows.where(F.col("local").between(FIRST_SECOND, LAST_SECOND)).select(
-        F.col("name").alias("city"), utc_date("local").alias("local_date"), "dt", "fp", "conditions", *_NUMBERS).distinct()
+    date = F.when(F.col("local").between(FIRST_SECOND, LAST_SECOND), utc_date("local"))
+    return rows.select(F.col("name").alias("city"), date.alias("local_date"), "dt", "fp", "conditions", *_NUMBERS).distinct()
 
 
 def city_almanac(raw: DataFrame) -> DataFrame:
     """Per city and local date: number of documents, strongest wind and its direction, change of pressure from
     the first to the last reading, least visibility and the commonest weather. Measures that no
     document of the day has as a number are null."""
-    rows = cut_lineage(landed_weather(raw), "landed-weather")
+    rows = cut_lineage(landed_weather(raw), "landed-weather").where("local_date is not null")
     day = ["city", "local_date"]
     having = lambda c, *order: F.when(F.col(c).isNotNull(), F.struct(*order))
     strongest = F.min(having("speed", (-F.col("speed")).alias("s"), "dt", F.col("deg").isNull().alias("n"), "deg"))

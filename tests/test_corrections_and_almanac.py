@@ -63,3 +63,14 @@ def test_almanac_equals_a_plain_version(spark):
     far = [payload("far", dt_=2**63 - 1, timezone=5), payload("far", dt_=253_402_300_799, timezone=1)]
     got = almanac.city_almanac(raw_rows(spark, [{"payload": p} for p in docs + docs[:9] + far + ["<html>", None]]))
     assert {(r.city, r.local_date): tuple(r)[2:] for r in got.collect()} == plain_almanac(set(docs))
+
+
+def test_almanac_parses_no_payload_again_for_its_date(spark):
+    rows = almanac.landed_weather(raw_rows(spark, [{"payload": payload("a")}]))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2  # once to judge it, once to read it
+
+
+def test_documents_without_a_date_are_left_out(spark):
+    docs = [payload("a"), payload("a"), payload("a", timezone=None), payload("far", dt_=2**62), payload("far", dt_=-2**62), None, ""]
+    got = almanac.city_almanac(raw_rows(spark, [{"payload": p} for p in docs])).collect()
+    assert [(r.city, r.observations, r.max_wind, r.main_condition) for r in got] == [("a", 2, None, None)]
