@@ -68,3 +68,20 @@ def test_only_suffixes_that_may_repeat_grow_branches(monkeypatch):
     lost = repeated_passages._repeated(words, at, at // 10_000, 13)
     assert np.flatnonzero(lost).tolist() == list(range(15_000, 15_028))
     assert sum(grown) < 2_000
+
+
+def test_window_hashes_are_built_from_halves():
+    words = np.random.default_rng(2).integers(0, 1 << 32, 40, np.uint64)
+    for width in (1, 2, 3, 6, 13, 40):
+        direct = [sum(int(w) * repeated_passages._BASE ** (width - 1 - k) for k, w in enumerate(words[i : i + width])) % 2**64 for i in range(41 - width)]
+        assert repeated_passages._window_hashes(words, width).tolist() == direct
+
+
+def test_each_window_goes_to_its_smallest_prefix():
+    words = np.random.default_rng(4).integers(0, 30, 300, np.uint64)
+    frequent = np.arange(64) % 3 == 0
+    at = np.flatnonzero(np.arange(288) % 7 != 2)
+    value, length = repeated_passages._prefixes(words, frequent)
+    expected = [min((int(value[i + k]), i + k) for k in range(13) if length[i + k] <= 13 - k) for i in at.tolist()]
+    best, place = repeated_passages._anchors(words, at, 13, frequent)
+    assert list(zip(best.tolist(), place.tolist())) == expected
