@@ -166,8 +166,9 @@ def choose_latest(judged: DataFrame, raw: DataFrame) -> DataFrame:
     bodies tie on (fetched_at, seq, run_id): a second maximum, over the negated
     fingerprint, detects exactly those keys, and only their rows are re-read from ``raw``
     and compared in full, or nothing at all when there are none. The narrow result is written under the shared
-    checkpoint folder before the tie check, so nothing is judged twice. Repeated identical
-    rows in ``judged`` change nothing.
+    checkpoint folder before the tie check, so nothing is judged twice, with a ``tied`` flag: where no
+    key ties, Parquet's statistics answer the check without reading a row. Repeated identical rows
+    in ``judged`` change nothing.
     """
     from meteospark.operators.landing import with_source_key
     from meteospark.session import cut_lineage
@@ -178,17 +179,13 @@ def choose_latest(judged: DataFrame, raw: DataFrame) -> DataFrame:
         "payload",
     )).alias("hi")
     lowest = F.max(F.struct(*_ORDER, (-fp["len"]).alias("len"), (-fp["h1"]).alias("h1"), (-fp["h2"]).alias("h2"))).alias("lo")
-    chosen = cut_lineage(judged.groupBy("run_date", "source_key").agg(highest, lowest), "latest-judged")
     hi, lo = F.col("hi"), F.col("lo")
     tied = (hi["fp"]["len"] != -lo["len"]) | (hi["fp"]["h1"] != -lo["h1"]) | (hi["fp"]["h2"] != -lo["h2"])
-    columns = [
-        "run_date", "source_key", hi["requested_city"].alias("requested_city"), hi["object_key"].alias("object_key"),
-        hi["run_id"].alias("run_id"), hi["seq"].alias("seq"), hi["http_status"].alias("http_status"),
-        hi["fetched_at"].alias("fetched_at"), hi["payload"].alias("payload"), hi["reason"].alias("reason"),
-        hi["name"].alias("name"), hi["dt"].alias("dt"), hi["main"].alias("main"), hi["clouds"].alias("clouds"),
-    ]
-    settled = chosen.where(~tied).select(*columns)
-    ties = chosen.where(tied).select("run_date", "source_key", *[hi[c].alias(c) for c in _ORDER])
+    columns = ["requested_city", "object_key", "run_id", "seq", "http_status", "fetched_at", "payload", "reason", "name", "dt", "main", "clouds"]
+    chosen = cut_lineage(judged.groupBy("run_date", "source_key").agg(highest, lowest).select(
+        "run_date", "source_key", *[hi[c].alias(c) for c in columns], tied.alias("tied")), "latest-judged")
+    settled = chosen.where(~F.col("tied")).drop("tied")
+    ties = chosen.where("tied").select("run_date", "source_key", *_ORDER)
     if ties.isEmpty():
         return settled
     candidates = with_source_key(raw.where(F.col("payload").isNotNull())).join(

@@ -118,14 +118,15 @@ TABLE_TOP = ("</select></label>\n<table><caption>Observed weather</caption>\n<th
 PAGE_END = "</tbody></table>\n</body></html>"
 
 
-def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def report_html(display: DataFrame, texts: DataFrame, page_size: int = PAGE_SIZE, day_rows: DataFrame | None = None) -> DataFrame:
     """One HTML page per (run_date, page): date, escaped summary text, a city filter over
     the page's cities in first-seen order and its slice of the display table with spaced
-    headers. Every value is HTML-escaped."""
+    headers. Every value is HTML-escaped. ``day_rows`` gives the display rows of each run date
+    (``n_rows``) where they are known already; otherwise they are counted."""
+    if day_rows is None:
+        day_rows = display.groupBy("run_date").agg(F.count(F.lit(1)).alias("n_rows"))
     # One row per run date: a calendar-bounded table, safe to broadcast.
-    per_day = display.groupBy("run_date").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(page_size))).cast("bigint").alias("_pages")
-    )
+    per_day = day_rows.select("run_date", F.greatest(F.lit(1), F.ceil(F.col("n_rows") / F.lit(page_size))).cast("bigint").alias("_pages"))
     paged = display.join(F.broadcast(per_day), "run_date")
     page = F.pmod(F.xxhash64("source_key"), F.col("_pages"))
     rows = paged.select("run_date", page.alias("page"), "seq", "source_key", "city", table_row().alias("row_html"))

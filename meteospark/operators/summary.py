@@ -35,6 +35,7 @@ def city_day_measures(numeric: DataFrame, keys: list[str] | None = None) -> Data
         F.count("temp").alias("n_temp"),
         F.sum(F.col("humidity").cast("decimal(38,0)")).alias("humidity_total"),
         F.count("humidity").alias("n_humidity"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
@@ -63,6 +64,7 @@ def daily_figures(numeric: DataFrame, keys: list[str] | None = None) -> DataFram
         F.coalesce(exact, F.try_divide(F.sum("temp_float"), F.sum("n_temp"))).alias("mean_temp"),
         F.sum("n_humidity").alias("n_humidity"),
         exact_mean(F.sum("humidity_total"), F.sum("n_humidity"), 1).alias("mean_humidity"),
+        F.sum("n_rows").alias("n_rows"),
     )
 
 

@@ -111,7 +111,7 @@ def outputs_from_judged(stored: DataFrame) -> dict[str, DataFrame]:
         DISPLAY: display,
         SUMMARY: summary.daily_summary_from_figures(figures),
         TEXT: texts,
-        HTML: report.report_html(display, texts),
+        HTML: report.report_html(display, texts, day_rows=figures.select("run_date", "n_rows")),
     }
 
 

@@ -86,7 +86,7 @@ def daily_summary_stream(stream: DataFrame, root: str, checkpoint: str, availabl
         finally:
             rows.unpersist()
         in_touched = F.col("run_date").isin(touched)
-        judged = spark.read.parquet(judged_log).where(in_touched)
+        judged = spark.read.schema(judged.schema).parquet(judged_log).where(in_touched)
         landed = spark.read.schema(table_schema("raw_responses")).parquet(raw_log).where(in_touched)
         daily_job.publish_judged(parsing.choose_latest(judged, landed), root, touched)
 

@@ -148,6 +148,19 @@ def test_narrow_latest_judging_equals_payload_path(spark, odd):
     assert narrow.count() == exact.count()
 
 
+def test_ties_are_found_from_a_stored_flag(spark, monkeypatch):
+    from meteospark import session
+
+    stored, cut_lineage = [], session.cut_lineage
+    monkeypatch.setattr(session, "cut_lineage", lambda df, label: stored.append(cut_lineage(df, label)) or stored[-1])
+    same = {"run_id": 1, "seq": 1, "fetched_at": dt.datetime(2024, 6, 16, 6)}
+    rows = [{"requested_city": "a", "payload": payload(name=n), **same} for n in "ACBB"] + [{"requested_city": "b", "payload": payload(name="B"), **same}] * 2
+    assert {(r.requested_city, r.name) for r in parsing.judge_latest(raw_rows(spark, rows)).collect()} == {("a", "C"), ("b", "B")}
+    ties = stored[0].where("tied")
+    assert [r.source_key for r in ties.collect()] == ["a_weather"]
+    assert "EqualTo(tied,true)" in ties._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_inputs_give_typed_empty_outputs(spark):
     rows = [{"requested_city": "A", "payload": None, "http_status": None, "error": "timeout"}]
     for raw in [raw_rows(spark, rows), raw_rows(spark, rows).where("1 = 0")]:

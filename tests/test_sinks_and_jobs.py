@@ -143,6 +143,13 @@ def _day(spark, *bodies):
     return raw_rows(spark, [dict(run_date=D1, requested_city=f"City {i}", payload=b) for i, b in enumerate(bodies)])
 
 
+def test_report_pages_read_the_stored_rows_once(spark):
+    html = daily_job.build_outputs(_day(spark, payload(name="Salt"), payload(name=""), None, "not a document"))[daily_job.HTML]
+    leaves = [line for line in html._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in line]
+    assert sum("object_key" in line for line in leaves) == 1
+    assert [(r.run_date, r.page) for r in html.collect()] == [(D1, 0)]
+
+
 def test_a_rewrite_leaves_no_old_rows(spark, scratch):
     good, bad = payload(name="Salt"), "not a document"
     daily_job.run_daily_job(_day(spark, bad), scratch)
